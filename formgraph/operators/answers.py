@@ -82,47 +82,59 @@ def latest_values(attributes: DataFrame) -> DataFrame:
 
 def submission_cells(answers: DataFrame, headers: DataFrame, cutoff: int | None = None,
                      form_id: str = FORM_ID) -> DataFrame:
-    """Sparse cells of the form's submissions that have a header.
-
-    With ``cutoff`` only headers changed at or after it are kept. Output:
-    ``sid, changed, changed_date, element, value`` with one row per answer key
-    a submission has (null keys included, so every joined sid is present).
+    """One row per submission of the form that has a header, with its cells.
+
+    Output: ``sid, changed, changed_date, cells`` where ``cells`` is an array
+    of ``(element, value)`` with one entry per answer key the submission has
+    (a null key included, so every joined sid is present). With ``cutoff``
+    only headers changed at or after it are kept.
+
+    The answers are aggregated per ``(sid, element)`` first: partial
+    aggregation shrinks a hot submission to one row per key before anything
+    is shuffled. The per-submission list is therefore bounded by the form's
+    key catalogue, not by how often a submission was saved, and after this
+    single layout by sid every later step works within the row.
     """
     h = latest_headers(headers.select("sid", "uid", "webform_id", "changed"))
     if cutoff is not None:
         h = h.where(F.col("changed") >= F.lit(cutoff))
-    cells = latest_values(workflow_form_answers(answers, form_id))
-    return cells.join(h.select("sid", "changed"), "sid").select(
-        "sid", "changed", epoch_to_timestamp("changed").alias("changed_date"), "element", "value"
+    values = latest_values(workflow_form_answers(answers, form_id))
+    lists = values.groupBy("sid").agg(F.collect_list(F.struct("element", "value")).alias("cells"))
+    return lists.join(h.select("sid", "changed"), "sid").select(
+        "sid", "changed", epoch_to_timestamp("changed").alias("changed_date"), "cells"
     )
 
 
-def _cell_maps(cells: DataFrame) -> DataFrame:
-    """One row per submission with its non-null keys as a map."""
-    return cells.groupBy("sid", "changed_date").agg(
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("element").isNotNull(), F.struct("element", "value")))
-        ).alias("cells")
+def explode_cells(rows: DataFrame, column: str = "cells") -> DataFrame:
+    """Long form ``(sid, changed_date, element, value)`` of a cell array column."""
+    return rows.select("sid", "changed_date", F.inline(column)).select("sid", "changed_date", "element", "value")
+
+
+def _cell_maps(rows: DataFrame) -> DataFrame:
+    """Per submission, its non-null keys as a map."""
+    return rows.select(
+        "sid", "changed_date",
+        F.map_from_entries(F.filter("cells", lambda c: c["element"].isNotNull())).alias("cell_map"),
     )
 
 
-def dense_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
+def dense_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Long form of the wide view: every submission times every answer key.
 
     A key the submission lacks, or holds only nulls for, gives ``''``.
     """
     key_array = F.array(*[F.lit(k) for k in keys]) if keys else F.array().cast("array<string>")
-    return _cell_maps(cells).select(
+    return _cell_maps(rows).select(
         "sid",
         "changed_date",
-        F.explode(
-            F.transform(key_array, lambda k: F.struct(k.alias("element"), F.coalesce(F.col("cells")[k], F.lit("")).alias("value")))
-        ).alias("cell"),
-    ).select("sid", "changed_date", "cell.element", "cell.value")
+        F.inline(F.transform(
+            key_array, lambda k: F.struct(k.alias("element"), F.coalesce(F.col("cell_map")[k], F.lit("")).alias("value"))
+        )),
+    )
 
 
-def wide_submissions(cells: DataFrame, keys: list[str]) -> DataFrame:
+def wide_submissions(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The original extract: one row per submission, one text column per key, by sid."""
-    maps = _cell_maps(cells)
-    columns = [F.coalesce(F.col("cells")[F.lit(k)], F.lit("")).alias(k) for k in keys]
+    maps = _cell_maps(rows)
+    columns = [F.coalesce(F.col("cell_map")[F.lit(k)], F.lit("")).alias(k) for k in keys]
     return maps.select("changed_date", "sid", *columns).orderBy("sid")

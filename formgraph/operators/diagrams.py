@@ -91,10 +91,15 @@ def _shape(kind: Column, x: Column, y: Column) -> Column:
     )
 
 
+def with_layout(graph: DataFrame) -> DataFrame:
+    """Add the ``layout`` map once, so the drawing references it instead of recomputing it."""
+    return graph.withColumn("layout", _layout(F.col("depths")))
+
+
 def diagram_svg_expr() -> Column:
-    """A self-contained SVG document of the reachable part of the graph."""
+    """A self-contained SVG document of the reachable part of the graph (needs ``layout``)."""
     depths = F.col("depths")
-    layout = _layout(depths)
+    layout = F.col("layout")
     lanes = F.array_max(F.transform(F.map_values(layout), lambda p: p["x"]))
     bottom = F.array_max(F.transform(F.map_values(layout), lambda p: p["y"]))
     width = lanes + F.lit(BOX_W)
@@ -144,7 +149,7 @@ def diagram_svg_expr() -> Column:
 
 
 def with_diagrams(graph: DataFrame) -> DataFrame:
-    return graph.withColumn("text", flowchart_text_expr()).withColumn("svg", diagram_svg_expr())
+    return with_layout(graph).withColumn("text", flowchart_text_expr()).withColumn("svg", diagram_svg_expr())
 
 
 def svg_payload(svg: str | Column) -> Column:

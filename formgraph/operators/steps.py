@@ -1,103 +1,154 @@
-"""From cells to metadata and typed step records.
+"""From a submission's cells to its metadata and typed step records.
 
 Step fields are named ``<ordinal>_element_<role>``; the leading number is the
 step's *slot*. A step's *position* counts only the slots a submission filled,
 so skipped slots leave no gap.
+
+Each function here adds one array column to the per-submission row built by
+:func:`formgraph.operators.answers.submission_cells`. The arrays hold one
+entry per answer key of one submission, so they are small, and the work runs
+as built-in array expressions with no shuffle. The ``*_table`` functions turn
+an array back into the long table of the same name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgraph.config import FIRST_FOLLOWS_KEY, METADATA_KEYS, ROLE_COLUMNS
 from formgraph.functions.columns import blank_to_zero, empty_to_null, parse_step_number, slot_number
-from formgraph.functions.rules import broadcast_if_small, role_matcher
+from formgraph.functions.rules import bounded_rows, role_matcher
+
+
+def _cell_value(key: str) -> Column:
+    """The value of one answer key in the row's ``cells`` (null if absent)."""
+    matches = F.filter("cells", lambda c: c["element"] == F.lit(key))
+    return F.try_element_at(F.transform(matches, lambda c: c["value"]), F.lit(1))
 
 
-def submission_metadata(cells: DataFrame) -> DataFrame:
-    """The five single-value fields of each submission; empty cells are null.
+def with_metadata(rows: DataFrame) -> DataFrame:
+    """Add the five single-value fields; an empty or absent cell is null.
 
     Values are otherwise kept as typed (no trimming, case kept).
     """
-    fields = [
-        empty_to_null(F.max(F.when(F.col("element") == F.lit(key), F.col("value")))).alias(name)
-        for name, key in METADATA_KEYS.items()
-    ]
-    return cells.groupBy("sid", "changed_date").agg(*fields)
+    for name, key in METADATA_KEYS.items():
+        rows = rows.withColumn(name, empty_to_null(_cell_value(key)))
+    return rows
 
 
-def prepared_cells(cells: DataFrame) -> DataFrame:
-    """Cells ready for conversion.
+def with_prepared(rows: DataFrame) -> DataFrame:
+    """Add ``prepared``: cells ready for conversion.
 
-    The first step's predecessor is forced to ``'0'`` in every submission
-    (replaced or added) and empty answers are dropped. White space is kept.
+    The first step's predecessor is forced to ``'0'`` (replaced or added) and
+    empty answers are dropped. White space is kept.
     """
-    kept = cells.where(
-        F.col("element").isNotNull()
-        & (F.col("element") != F.lit(FIRST_FOLLOWS_KEY))
-        & F.col("value").isNotNull()
-        & (F.col("value") != F.lit(""))
-    ).select("sid", "changed_date", "element", "value")
-    forced = cells.select("sid", "changed_date").distinct().select(
-        "sid", "changed_date", F.lit(FIRST_FOLLOWS_KEY).alias("element"), F.lit("0").alias("value")
+    kept = F.filter(
+        "cells",
+        lambda c: c["element"].isNotNull() & (c["element"] != F.lit(FIRST_FOLLOWS_KEY))
+        & c["value"].isNotNull() & (c["value"] != F.lit("")),
     )
-    return kept.unionByName(forced)
+    forced = F.array(F.struct(F.lit(FIRST_FOLLOWS_KEY).alias("element"), F.lit("0").alias("value")))
+    return rows.withColumn("prepared", F.concat(kept, forced))
 
 
-def classify_step_fields(prepared: DataFrame, role_rules: DataFrame) -> DataFrame:
-    """Tag each step field with every role whose pattern is found in its key.
+def with_classified(rows: DataFrame, role_rules: DataFrame) -> DataFrame:
+    """Add ``classified``: each step field once per role whose pattern it matches.
 
     Fields matching no rule are dropped; white-space-only values become ``'0'``.
     """
-    return prepared.select(
-        "sid",
-        "element",
-        F.explode(role_matcher(role_rules, F.col("element"))).alias("role"),
-        slot_number("element").alias("slot"),
-        blank_to_zero("value").alias("value"),
-    )
+    def tag(cell: Column) -> Column:
+        return F.transform(role_matcher(role_rules, cell["element"]), lambda role: F.struct(
+            cell["element"].alias("element"),
+            role.alias("role"),
+            slot_number(cell["element"]).alias("slot"),
+            blank_to_zero(cell["value"]).alias("value"),
+        ))
+
+    return rows.withColumn("classified", F.flatten(F.transform("prepared", tag)))
+
+
+def _type_lookup(type_rules: DataFrame) -> Column:
+    """The validated type rules inlined as ``map<step_type, struct<kind, branch>>``."""
+    rules = bounded_rows(type_rules.select("step_type", "kind", "branch"), what="type_rules")
+    if not rules:
+        return F.create_map().cast("map<string,struct<kind:string,branch:string>>")
+    entries = []
+    for r in rules:
+        entries += [F.lit(r["step_type"]), F.struct(F.lit(r["kind"]).cast("string").alias("kind"),
+                                                    F.lit(r["branch"]).cast("string").alias("branch"))]
+    return F.create_map(*entries)
+
+
+def with_steps(rows: DataFrame, type_rules: DataFrame) -> DataFrame:
+    """Add ``steps``: one record per slot, in position order.
+
+    ``pos`` is the 1-based rank of the slot among the filled slots; a field
+    without a slot number forms one extra step with null slot and position.
+    Role values are the greatest if a slot holds one role twice. Unknown types
+    keep null kind and branch, so the verdict can reject them.
+    """
+    types = _type_lookup(type_rules)
+    classified = F.col("classified")
 
+    def role_value(slot: Column, role: str) -> Column:
+        return F.array_max(F.transform(
+            F.filter(classified, lambda c: c["slot"].eqNullSafe(slot) & (c["role"] == F.lit(role))),
+            lambda c: c["value"],
+        ))
 
-def role_lists(classified: DataFrame) -> DataFrame:
-    """Per submission and role, the step values ordered by slot (nulls last)."""
-    entry = F.struct(
-        F.col("slot").isNull().alias("no_slot"),
-        F.col("slot").alias("slot"),
-        F.col("element").alias("element"),
-        F.col("value").alias("value"),
-    )
-    return classified.groupBy("sid", "role").agg(
-        F.transform(
-            F.array_sort(F.collect_list(entry)),
-            lambda e: F.struct(e["slot"].alias("slot"), e["value"].alias("value")),
-        ).alias("items")
-    )
+    def record(slot: Column, i: Column) -> Column:
+        values = {column: role_value(slot, role) for role, column in ROLE_COLUMNS.items()}
+        kind = F.when(values["step_type"].isNotNull(), types[values["step_type"]])
+        return F.struct(
+            F.when(slot.isNotNull(), i + 1).cast("int").alias("pos"),
+            slot.alias("slot"),
+            values["step_type"].alias("step_type"),
+            values["follows_text"].alias("follows_text"),
+            parse_step_number(values["follows_text"]).alias("follows"),
+            values["label"].alias("label"),
+            kind["kind"].alias("kind"),
+            kind["branch"].alias("branch"),
+        )
 
+    slots = F.array_sort(F.array_distinct(F.transform(classified, lambda c: c["slot"])))
+    return rows.withColumn("steps", F.transform(slots, record))
 
-def step_records(classified: DataFrame, type_rules: DataFrame) -> DataFrame:
-    """One record per ``(sid, slot)``: type, predecessor, label, kind and branch.
 
-    ``pos`` is the 1-based rank of the slot among the submission's filled
-    slots; a null slot gets a null position. Unknown types keep null kind and
-    branch, so later checks can reject them.
-    """
-    role_values = [
-        F.max(F.when(F.col("role") == F.lit(role), F.col("value"))).alias(column)
-        for role, column in ROLE_COLUMNS.items()
-    ]
-    steps = classified.groupBy("sid", "slot").agg(*role_values)
-    by_slot = Window.partitionBy("sid").orderBy(F.col("slot").asc_nulls_last())
-    steps = steps.select(
-        "sid",
-        "slot",
-        F.when(F.col("slot").isNotNull(), F.row_number().over(by_slot)).cast("int").alias("pos"),
-        "step_type",
-        "follows_text",
-        parse_step_number("follows_text").alias("follows"),
-        "label",
-    )
-    types = broadcast_if_small(type_rules.select("step_type", "kind", "branch"))
-    return steps.join(types, "step_type", "left").select(
-        "sid", "slot", "pos", "step_type", "follows_text", "follows", "label", "kind", "branch"
-    )
+def with_role_lists(rows: DataFrame) -> DataFrame:
+    """Add ``role_lists``: per role present, its ``(slot, value)`` items by slot, nulls last."""
+    classified = F.col("classified")
+    roles = F.array_sort(F.array_distinct(F.transform(classified, lambda c: c["role"])))
+
+    def items(role: Column) -> Column:
+        mine = F.filter(classified, lambda c: c["role"] == role)
+        keyed = F.array_sort(F.transform(mine, lambda c: F.struct(
+            c["slot"].isNull().alias("no_slot"), c["slot"].alias("slot"), c["element"].alias("element"),
+            c["value"].alias("value"))))
+        return F.struct(role.alias("role"),
+                        F.transform(keyed, lambda e: F.struct(e["slot"].alias("slot"), e["value"].alias("value"))).alias("items"))
+
+    return rows.withColumn("role_lists", F.transform(roles, items))
+
+
+# -- long tables ------------------------------------------------------------------
+
+def metadata_table(rows: DataFrame) -> DataFrame:
+    return rows.select("sid", "changed_date", *METADATA_KEYS)
+
+
+def prepared_table(rows: DataFrame) -> DataFrame:
+    return rows.select("sid", "changed_date", F.inline("prepared"))
+
+
+def classified_table(rows: DataFrame) -> DataFrame:
+    return rows.select("sid", F.inline("classified")).select("sid", "element", "role", "slot", "value")
+
+
+def role_lists_table(rows: DataFrame) -> DataFrame:
+    return with_role_lists(rows).select("sid", F.inline("role_lists"))
+
+
+def steps_table(rows: DataFrame) -> DataFrame:
+    return rows.select("sid", F.inline("steps")).select(
+        "sid", "slot", "pos", "step_type", "follows_text", "follows", "label", "kind", "branch")

@@ -25,37 +25,13 @@ REJECT_REASONS = (
     "too_long",
 )
 
-STEP_FIELDS = ("pos", "slot", "step_type", "follows_text", "follows", "label", "kind", "branch")
-
-
-def submission_rows(metadata: DataFrame, steps: DataFrame) -> DataFrame:
-    """Join metadata with the submission's steps, ordered by position."""
-    packed = steps.groupBy("sid").agg(
-        F.array_sort(
-            F.collect_list(F.struct(*STEP_FIELDS)),
-            lambda a, b: _compare_pos(a["pos"], b["pos"]),
-        ).alias("steps")
-    )
-    rows = metadata.join(packed, "sid", "left").withColumn(
-        "steps", F.coalesce(F.col("steps"), F.array().cast(packed.schema["steps"].dataType))
-    )
+def with_positions(rows: DataFrame) -> DataFrame:
+    """Add ``n`` (number of positions) and ``final_pos`` (the declared last step)."""
     return rows.withColumn("final_pos", parse_step_number("final_element")).withColumn(
         "n", F.size(F.filter("steps", lambda s: s["pos"].isNotNull())).cast("int")
     )
 
 
-def _compare_pos(a: Column, b: Column) -> Column:
-    # Ascending by position with null positions last.
-    return (
-        F.when(a.isNull() & b.isNull(), 0)
-        .when(a.isNull(), 1)
-        .when(b.isNull(), -1)
-        .when(a < b, -1)
-        .when(a > b, 1)
-        .otherwise(0)
-    )
-
-
 def reject_reason() -> Column:
     """The first reject reason that applies to a submission row, or null."""
     steps = F.col("steps")

@@ -46,7 +46,7 @@ class Conversion:
         if validate_rules:
             require_valid_rules(tables.role_rules, tables.type_rules)
 
-    # -- cells -------------------------------------------------------------
+    # -- per-submission rows ----------------------------------------------------
     @cached_property
     def headers(self) -> DataFrame:
         h = self.tables.headers
@@ -56,45 +56,53 @@ class Conversion:
 
     @cached_property
     def cells(self) -> DataFrame:
+        """One row per considered submission with its ``cells`` array."""
         return A.submission_cells(self.tables.answers, self.headers, self.cutoff, self.form_id)
 
     @cached_property
+    def submissions(self) -> DataFrame:
+        """Cells, metadata, step fields, steps and verdict of every submission."""
+        rows = S.with_metadata(self.cells)
+        rows = S.with_prepared(rows)
+        rows = S.with_classified(rows, self.tables.role_rules)
+        rows = S.with_steps(rows, self.tables.type_rules)
+        rows = U.with_verdict(U.with_positions(rows))
+        if self.persist:
+            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        return rows
+
+    @property
     def metadata(self) -> DataFrame:
-        return S.submission_metadata(self.cells)
+        return S.metadata_table(self.submissions)
 
-    @cached_property
+    @property
     def prepared(self) -> DataFrame:
-        return S.prepared_cells(self.cells)
+        return S.prepared_table(self.submissions)
 
-    @cached_property
+    @property
     def classified(self) -> DataFrame:
-        return S.classify_step_fields(self.prepared, self.tables.role_rules)
+        return S.classified_table(self.submissions)
 
-    @cached_property
+    @property
+    def role_lists(self) -> DataFrame:
+        return S.role_lists_table(self.submissions)
+
+    @property
     def steps(self) -> DataFrame:
-        return S.step_records(self.classified, self.tables.type_rules)
+        return S.steps_table(self.submissions)
 
     # -- verdicts ----------------------------------------------------------
-    @cached_property
-    def submissions(self) -> DataFrame:
-        rows = U.with_verdict(U.submission_rows(self.metadata, self.steps))
-        if self.persist:
-            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        return rows
-
-    @cached_property
+    @property
     def rejects(self) -> DataFrame:
         return self.submissions.where(F.col("reason").isNotNull()).select("sid", "reason")
 
-    @cached_property
+    @property
     def accepted(self) -> DataFrame:
         return self.submissions.where(F.col("reason").isNull())
 
-    @cached_property
+    @property
     def accepted_steps(self) -> DataFrame:
-        return self.accepted.select("sid", F.inline("steps")).select(
-            "sid", "slot", "pos", "step_type", "follows_text", "follows", "label", "kind", "branch"
-        )
+        return S.steps_table(self.accepted)
 
     # -- graphs ------------------------------------------------------------
     @cached_property
@@ -118,7 +126,7 @@ class Conversion:
         return self.graph.select("sid", D.flowchart_text_expr().alias("text"))
 
     def diagram_svg(self) -> DataFrame:
-        return self.graph.select("sid", D.diagram_svg_expr().alias("svg"))
+        return D.with_layout(self.graph).select("sid", D.diagram_svg_expr().alias("svg"))
 
     # -- results -----------------------------------------------------------
     def result_records(self, load_timestamp: F.Column | None = None, stamp: str | None = None) -> DataFrame:
@@ -127,7 +135,7 @@ class Conversion:
         if load_timestamp is None:
             load_timestamp = F.timestamp_seconds(F.lit(config.as_epoch(self.as_of)))
         path = F.concat(F.lit(self.base_dir + "workflow_"), F.col("sid").cast("string"), F.lit(f"_{stamp}.svg"))
-        return self.graph.select(
+        return D.with_layout(self.graph).select(
             "changed_date",
             "sid",
             "workflow_name",
@@ -140,6 +148,8 @@ class Conversion:
         )
 
     def release(self) -> None:
-        """Drop the persisted rows once a job is done with them."""
-        if self.persist and "submissions" in self.__dict__:
-            self.submissions.unpersist()
+        """Drop the persisted tables once a job is done with them."""
+        if self.persist:
+            for name in ("submissions",):
+                if name in self.__dict__:
+                    self.__dict__[name].unpersist()

@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formgraph import config
-from formgraph.functions.rules import rule_catalog
+from formgraph.functions.rules import broadcast_if_small, rule_catalog
 from formgraph.operators import answers as A
 from formgraph.operators import diagrams as D
 from formgraph.operators import graph as G
 from formgraph.operators import graph_analysis as GA
 from formgraph.operators import quality as Q
-from formgraph.operators import steps as S
 from formgraph.plans import batch
 from formgraph.plans.conversion import Conversion
 from formgraph.session import run_dir
@@ -95,12 +94,12 @@ def prepared_recent_cells(spark: SparkSession, tables_dir: str, as_of: dt.dateti
 
 def classified_step_fields(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Step fields of recent submissions tagged with their role."""
-    return _recent(spark, tables_dir, as_of).classified.select("sid", "element", "role", "slot", "value")
+    return _recent(spark, tables_dir, as_of).classified
 
 
 def role_lists(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per recent submission and role, the step values ordered by slot."""
-    return S.role_lists(_recent(spark, tables_dir, as_of).classified)
+    return _recent(spark, tables_dir, as_of).role_lists
 
 
 def step_records(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -335,10 +334,10 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def step_type_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     conv = _history(spark, tables_dir)
-    known = conv.tables.type_rules.select("step_type").distinct().withColumn("known", F.lit(True))
+    known = broadcast_if_small(conv.tables.type_rules.select("step_type").distinct().withColumn("known", F.lit(True)))
     usage = conv.steps.groupBy("step_type").agg(
         F.count(F.lit(1)).alias("n_steps"), F.count_distinct("sid").alias("n_submissions"))
-    return usage.join(F.broadcast(known), usage["step_type"].eqNullSafe(known["step_type"]), "left").select(
+    return usage.join(known, usage["step_type"].eqNullSafe(known["step_type"]), "left").select(
         usage["step_type"], "n_steps", "n_submissions", F.coalesce("known", F.lit(False)).alias("known"))
 
 
