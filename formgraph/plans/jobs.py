@@ -455,3 +455,32 @@ def submission_edit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.rolling_active_accounts(_event_table(spark, tables_dir))
+
+
+# -- similarity and learned views -------------------------------------------------
+
+def similar_workflow_pairs(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
+                           threshold: float = 0.7) -> DataFrame:
+    """Near-duplicate designs among accepted recent submissions (MinHash banding)."""
+    from formgraph.operators.similarity import similar_pairs
+
+    return similar_pairs(GA.node_signatures(_recent(spark, tables_dir, as_of).graph), threshold)
+
+
+def implemented_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score accepted designs without a stored result by their chance of being implemented."""
+    from formgraph.plans.models import design_features, implemented_scores
+
+    features = design_features(_history(spark, tables_dir).graph)
+    return implemented_scores(features, T.read_results(spark, tables_dir))
+
+
+def step_label_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics of the step labels over the form's whole history."""
+    from formgraph.functions.columns import trim_unicode
+    from formgraph.plans.models import label_topics
+
+    answers = A.workflow_form_answers(T.read_answers(spark, tables_dir))
+    labels = answers.where(F.col("element").endswith("_description") & F.col("value").isNotNull()) \
+        .select(F.lower(trim_unicode("value")).alias("label")).where(F.col("label") != "")
+    return label_topics(labels)
