@@ -81,17 +81,28 @@ def hourly_change_counts(events: DataFrame) -> DataFrame:
 
 
 def submission_edit_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Bursts of changes per submission separated by more than ``gap_seconds``."""
+    """Bursts of changes per submission separated by more than ``gap_seconds``.
+
+    Change times are first cut into buckets ``gap_seconds`` wide. No gap
+    inside a bucket can exceed ``gap_seconds``, so each ``(sid, bucket)`` lies
+    within one session and reduces to its first and last change and a count,
+    with map-side aggregation. Sessions are then stitched over the buckets
+    alone: a submission has at most one bucket per ``gap_seconds`` of its
+    active time span, however many changes it receives, so a very busy
+    submission never puts its raw changes into one task.
+    """
     changes = events.select("sid", "changed").distinct()
-    w = Window.partitionBy("sid").orderBy("changed")
-    starts = F.when(
-        F.lag("changed").over(w).isNull() | ((F.col("changed") - F.lag("changed").over(w)) > gap_seconds), 1
-    ).otherwise(0)
-    numbered = changes.withColumn("session", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("sid", "session").agg(
-        F.timestamp_seconds(F.min("changed")).alias("session_start"),
-        F.timestamp_seconds(F.max("changed")).alias("session_end"),
-        F.count(F.lit(1)).alias("n_changes"),
+    buckets = changes.groupBy("sid", F.floor(F.col("changed") / F.lit(gap_seconds)).alias("bucket")).agg(
+        F.min("changed").alias("first"), F.max("changed").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    w = Window.partitionBy("sid").orderBy("bucket")
+    prev_last = F.lag("last").over(w)
+    opens = F.when(prev_last.isNull() | ((F.col("first") - prev_last) > gap_seconds), F.col("first"))
+    stitched = buckets.withColumn("start", F.max(opens).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return stitched.groupBy("sid", "start").agg(
+        F.timestamp_seconds(F.min("first")).alias("session_start"),
+        F.timestamp_seconds(F.max("last")).alias("session_end"),
+        F.sum("n").cast("long").alias("n_changes"),
     ).select("sid", "session_start", "session_end", "n_changes")
 
 

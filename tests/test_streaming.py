@@ -122,6 +122,44 @@ def test_edit_sessions_split_on_idle_gaps(spark, sf0001):
     assert got == sorted(expected)
 
 
+def _brute_sessions(pairs, gap):
+    expected = []
+    for sid in sorted({p[0] for p in pairs}):
+        times = sorted({t for s, t in pairs if s == sid})
+        start, count, prev = times[0], 0, None
+        for t in times:
+            if prev is not None and t - prev > gap:
+                expected.append((sid, start, count))
+                start, count = t, 0
+            count += 1
+            prev = t
+        expected.append((sid, start, count))
+    return sorted(expected)
+
+
+def test_edit_sessions_edge_cases(spark):
+    import random
+
+    rng = random.Random(7)
+    pairs = [
+        (1, 0), (1, 1800), (1, 3600), (1, 5401),          # exact gap joins, 1801 splits
+        (2, 1799), (2, 1800), (2, 3599), (2, 3600),        # bucket edges
+        (3, 100), (3, 100), (3, 100),                      # one change delivered three times
+        (4, -5000), (4, -3300), (4, -1),                   # times before the epoch
+    ]
+    pairs += [(5, 1000 * i) for i in range(200)]           # one burst across many buckets
+    pairs += [(6, rng.randrange(0, 200_000)) for _ in range(400)]
+    events = spark.createDataFrame(pairs, "sid bigint, changed bigint")
+    got = sorted((r.sid, int(r.session_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.n_changes)
+                 for r in C.submission_edit_sessions(events).collect())
+    assert got == _brute_sessions(pairs, 1800)
+    ends = {(r.sid, int(r.session_start.replace(tzinfo=dt.timezone.utc).timestamp())):
+            int(r.session_end.replace(tzinfo=dt.timezone.utc).timestamp())
+            for r in C.submission_edit_sessions(events).collect()}
+    assert ends[(5, 0)] == 199_000
+    assert ends[(1, 0)] == 3600
+
+
 def test_refresh_restart_equals_single_run(spark, split, sf0001):
     import os
 
