@@ -37,5 +37,5 @@ def sf0001():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(DATA_ROOT, "odd")) else os.path.join(DATA_ROOT, "odd")
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(DATA_ROOT, "odd")
