@@ -55,6 +55,11 @@ RESULT_LENGTH_LIMITS = {
 #: keys than this is refused rather than building a huge plan.
 MAX_WIDE_KEYS = 2000
 
+#: Upper bound on selected submission ids broadcast to cut the answers
+#: before aggregation (about 8 bytes each); a larger selection is joined
+#: by shuffle instead.
+MAX_BROADCAST_SIDS = 2_000_000
+
 #: Upper bound on rows of a rule table before it is refused for broadcast.
 MAX_RULE_ROWS = 1000
 

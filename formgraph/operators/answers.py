@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formgraph.config import FORM_ID, MAX_WIDE_KEYS
+from formgraph.config import FORM_ID, MAX_BROADCAST_SIDS, MAX_WIDE_KEYS
 from formgraph.functions.columns import answer_key, epoch_to_timestamp
+from formgraph.functions.rules import broadcast_if_small
 
 
 def workflow_form_answers(answers: DataFrame, form_id: str = FORM_ID) -> DataFrame:
@@ -81,7 +82,8 @@ def latest_values(attributes: DataFrame) -> DataFrame:
 
 
 def submission_cells(answers: DataFrame, headers: DataFrame, cutoff: int | None = None,
-                     form_id: str = FORM_ID) -> DataFrame:
+                     form_id: str = FORM_ID, narrow: bool | None = None,
+                     max_broadcast_sids: int = MAX_BROADCAST_SIDS) -> DataFrame:
     """One row per submission of the form that has a header, with its cells.
 
     Output: ``sid, changed, changed_date, cells`` where ``cells`` is an array
@@ -89,18 +91,34 @@ def submission_cells(answers: DataFrame, headers: DataFrame, cutoff: int | None
     (a null key included, so every joined sid is present). With ``cutoff``
     only headers changed at or after it are kept.
 
-    The answers are aggregated per ``(sid, element)`` first: partial
+    The cutoff is applied before the headers are reduced to one per sid: a
+    sid's latest change is at or after the cutoff exactly when one of its
+    changes is, so the result is the same and the filter reaches the scan.
+
+    When only some submissions are wanted (``narrow``, the default whenever
+    there is a cutoff), the answers are cut to the selected sids before any
+    aggregation, so a run over a short lookback reads the history once and
+    shuffles only the rows of the selected submissions. The selected sids are
+    broadcast only after their count is proven to be at most
+    ``max_broadcast_sids``; a larger selection falls back to a shuffle join.
+
+    The answers are then aggregated per ``(sid, element)``: partial
     aggregation shrinks a hot submission to one row per key before anything
     is shuffled. The per-submission list is therefore bounded by the form's
     key catalogue, not by how often a submission was saved, and after this
     single layout by sid every later step works within the row.
     """
-    h = latest_headers(headers.select("sid", "uid", "webform_id", "changed"))
+    h = headers.select("sid", "uid", "webform_id", "changed")
     if cutoff is not None:
         h = h.where(F.col("changed") >= F.lit(cutoff))
-    values = latest_values(workflow_form_answers(answers, form_id))
+    h = latest_headers(h).select("sid", "changed")
+    form_answers = workflow_form_answers(answers, form_id)
+    if narrow if narrow is not None else cutoff is not None:
+        h = broadcast_if_small(h, max_broadcast_sids)
+        form_answers = form_answers.join(h.select("sid"), "sid", "left_semi")
+    values = latest_values(form_answers)
     lists = values.groupBy("sid").agg(F.collect_list(F.struct("element", "value")).alias("cells"))
-    return lists.join(h.select("sid", "changed"), "sid").select(
+    return lists.join(h, "sid").select(
         "sid", "changed", epoch_to_timestamp("changed").alias("changed_date"), "cells"
     )
 

@@ -57,7 +57,8 @@ class Conversion:
     @cached_property
     def cells(self) -> DataFrame:
         """One row per considered submission with its ``cells`` array."""
-        return A.submission_cells(self.tables.answers, self.headers, self.cutoff, self.form_id)
+        return A.submission_cells(self.tables.answers, self.headers, self.cutoff, self.form_id,
+                                 narrow=self.cutoff is not None or self.sids is not None)
 
     @cached_property
     def submissions(self) -> DataFrame:
