@@ -31,8 +31,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_RULE_ROWS) -> DataFram
     Larger tables are returned as they are, so the planner falls back to a
     shuffle join instead of shipping an unbounded table to every executor.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def is_small(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, counting no further than that."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def _valid_regex(pattern: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from formgraph.config import FORM_ID, MAX_BROADCAST_SIDS, MAX_WIDE_KEYS
 from formgraph.functions.columns import answer_key, epoch_to_timestamp
-from formgraph.functions.rules import broadcast_if_small
+from formgraph.functions.rules import is_small
 
 
 def workflow_form_answers(answers: DataFrame, form_id: str = FORM_ID) -> DataFrame:
@@ -98,9 +98,11 @@ def submission_cells(answers: DataFrame, headers: DataFrame, cutoff: int | None
     When only some submissions are wanted (``narrow``, the default whenever
     there is a cutoff), the answers are cut to the selected sids before any
     aggregation, so a run over a short lookback reads the history once and
-    shuffles only the rows of the selected submissions. The selected sids are
-    broadcast only after their count is proven to be at most
-    ``max_broadcast_sids``; a larger selection falls back to a shuffle join.
+    shuffles only the rows of the selected submissions. This cut is a
+    broadcast semi join, made only after the count of selected sids is proven
+    to be at most ``max_broadcast_sids``. A larger selection is not cut early:
+    the answers are aggregated first and joined afterwards, which keeps the
+    map-side combining that protects against a hot submission.
 
     The answers are then aggregated per ``(sid, element)``: partial
     aggregation shrinks a hot submission to one row per key before anything
@@ -113,8 +115,8 @@ def submission_cells(answers: DataFrame, headers: DataFrame, cutoff: int | None
         h = h.where(F.col("changed") >= F.lit(cutoff))
     h = latest_headers(h).select("sid", "changed")
     form_answers = workflow_form_answers(answers, form_id)
-    if narrow if narrow is not None else cutoff is not None:
-        h = broadcast_if_small(h, max_broadcast_sids)
+    if (narrow if narrow is not None else cutoff is not None) and is_small(h, max_broadcast_sids):
+        h = F.broadcast(h)
         form_answers = form_answers.join(h.select("sid"), "sid", "left_semi")
     values = latest_values(form_answers)
     lists = values.groupBy("sid").agg(F.collect_list(F.struct("element", "value")).alias("cells"))
