@@ -1,14 +1,15 @@
 """Change-feed analytics from a deduplicated event table kept by a stream.
 
-The stream aggregates the feed at event grain -- one row per distinct
-``(sid, changed, webform_id, uid)`` with its delivery count and first and
-last arrival -- in Spark's state store, checkpointed with the query. Every
-micro-batch writes the events it updated to its own folder of the event
-table (rewriting the folder if the batch is replayed), so writes grow with
-the batch, not with the table. Reading the table keeps each event's newest
-version. The reports below are exact over the whole feed: redeliveries are
-counted once and late events are placed at their change time, whatever order
-they arrived in.
+Every micro-batch of the feed is reduced on its own to event grain -- one
+row per distinct ``(sid, changed, webform_id, uid)`` with its delivery count
+and first and last arrival -- and written to its own folder of the event
+table (rewriting the folder if the batch is replayed after a restart, with
+the same input files). The stream therefore keeps no state store at all:
+nothing grows with the length of the feed except the table, and writes grow
+with the batch. Reading the table combines an event's rows across batches.
+The reports below are exact over the whole feed: redeliveries are counted
+once and late events are placed at their change time, whatever order they
+arrived in.
 """
 
 from __future__ import annotations
@@ -20,31 +21,36 @@ from pyspark.sql.streaming import StreamingQuery
 EVENT_KEYS = ["sid", "changed", "webform_id", "uid"]
 
 
-def start_event_table(changes: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True,
-                      processing_time: str | None = None) -> StreamingQuery:
-    """Maintain the event table from a streaming DataFrame of the feed."""
-    events = changes.groupBy(*EVENT_KEYS).agg(
+def events_of_batch(changes: DataFrame) -> DataFrame:
+    """One row per distinct event of a batch of feed rows, with its deliveries."""
+    return changes.groupBy(*EVENT_KEYS).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("arrived").alias("first_arrived"),
         F.max("arrived").alias("last_arrived"),
     )
+
+
+def start_event_table(changes: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True,
+                      processing_time: str | None = None) -> StreamingQuery:
+    """Maintain the event table from a streaming DataFrame of the feed."""
     table_dir = table_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id:012d}")
+        events_of_batch(batch).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id:012d}")
 
-    writer = events.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
 def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current events: the newest version of each event across batches."""
+    """Current events: each event's deliveries and arrivals summed over all batches."""
     raw = spark.read.parquet(table_dir)
-    latest = raw.groupBy(*EVENT_KEYS).agg(
-        F.max_by(F.struct("deliveries", "first_arrived", "last_arrived"), "batch").alias("e")
+    return raw.groupBy(*EVENT_KEYS).agg(
+        F.sum("deliveries").cast("long").alias("deliveries"),
+        F.min("first_arrived").alias("first_arrived"),
+        F.max("last_arrived").alias("last_arrived"),
     )
-    return latest.select(*EVENT_KEYS, "e.deliveries", "e.first_arrived", "e.last_arrived")
 
 
 def latest_submission_changes(events: DataFrame) -> DataFrame:
