@@ -80,6 +80,25 @@ def header_clock_skew(headers: DataFrame) -> DataFrame:
     )
 
 
+def draft_completion_rates(headers: DataFrame) -> DataFrame:
+    """Per form and UTC day of creation: submissions, drafts, completed, draft share.
+
+    A submission still in draft was started but never sent, so a high share
+    shows where users give up on a form. One aggregation, combined map-side,
+    so a form holding most of the headers costs no more than any other.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("created") / F.lit(86400)).cast("int"))
+    counted = headers.groupBy("webform_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_submissions"),
+        F.count_if(F.col("in_draft")).alias("n_drafts"),
+    )
+    return counted.select(
+        "webform_id", "day", "n_submissions", "n_drafts",
+        (F.col("n_submissions") - F.col("n_drafts")).alias("n_completed"),
+        (F.col("n_drafts") / F.col("n_submissions")).alias("draft_share"),
+    )
+
+
 def _violations(checks: list[tuple[str, str, Column]]) -> Column:
     return F.explode(F.array_compact(F.array(*[
         F.when(cond, F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("violation")))

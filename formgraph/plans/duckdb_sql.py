@@ -65,6 +65,14 @@ SELECT sid, webform_id, uid, make_timestamp(created * 1000000) AS created_at,
 FROM form_submissions WHERE changed < created
 """
 
+DRAFT_COMPLETION_RATES_SQL = """
+SELECT webform_id, CAST(to_timestamp(created) AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS n_submissions, count(*) FILTER (WHERE in_draft) AS n_drafts,
+       count(*) FILTER (WHERE NOT in_draft) AS n_completed,
+       (count(*) FILTER (WHERE in_draft)) / count(*) AS draft_share
+FROM form_submissions GROUP BY 1, 2
+"""
+
 ORPHAN_RESULTS_SQL = """
 SELECT r.sid, r.changed_date, r.saved_path, r.load_timestamp,
        EXISTS (SELECT 1 FROM form_answers a WHERE a.sid = r.sid) AS has_answers
@@ -293,6 +301,7 @@ STATEMENTS = {
     "repeated_field_conflicts": REPEATED_FIELD_CONFLICTS_SQL,
     "top_submissions_by_answer_rows": TOP_SUBMISSIONS_BY_ANSWER_ROWS_SQL,
     "header_clock_skew": HEADER_CLOCK_SKEW_SQL,
+    "draft_completion_rates": DRAFT_COMPLETION_RATES_SQL,
     "orphan_results": ORPHAN_RESULTS_SQL,
     "saved_path_collisions": SAVED_PATH_COLLISIONS_SQL,
     "conversion_lag": CONVERSION_LAG_SQL,

@@ -260,6 +260,11 @@ def header_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.header_clock_skew(T.read_headers(spark, tables_dir))
 
 
+def draft_completion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draft and completed submissions per form and day of creation, whole history."""
+    return Q.draft_completion_rates(T.read_headers(spark, tables_dir))
+
+
 def audit_results_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.audit_results_table(T.read_results(spark, tables_dir))
 
