@@ -67,3 +67,16 @@ def reject_reason() -> Column:
 
 def with_verdict(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reject_reason())
+
+
+def dangling_references(rows: DataFrame) -> DataFrame:
+    """Steps whose predecessor number names no position of their own submission.
+
+    A step may follow the start (0) or any of the ``n`` positions; a number
+    below 0 or above ``n`` is the cause of a ``dangling_reference`` verdict.
+    This lists each offending step, rejected or not by an earlier reason, so
+    the form owner can see which field to fix. Works within each row.
+    """
+    bad = F.filter("steps", lambda s: (s["follows"] < 0) | (s["follows"] > F.col("n")))
+    return rows.select("sid", "n", F.inline(bad)).select(
+        "sid", "slot", "pos", "follows", F.col("n").alias("n_positions"))

@@ -221,6 +221,12 @@ STEP_RECORDS_SQL = _CONVERSION + """
 SELECT sid, slot, pos, step_type, follows_text, follows, label, kind, branch FROM steps
 """
 
+DANGLING_STEP_REFERENCES_SQL = _CONVERSION + """
+SELECT s.sid, s.slot, s.pos, s.follows, cnt.n_positions
+FROM steps s JOIN (SELECT sid, CAST(count(pos) AS INTEGER) AS n_positions FROM steps GROUP BY sid) cnt USING (sid)
+WHERE s.follows < 0 OR s.follows > cnt.n_positions
+"""
+
 REJECTED_SUBMISSIONS_SQL = _CONVERSION + "SELECT sid, reason FROM judged WHERE reason IS NOT NULL"
 
 GRAPH_NODES_SQL = _CONVERSION + "SELECT sid, CAST(node_id AS INTEGER) AS node_id, kind, label FROM nodes"
@@ -312,6 +318,7 @@ STATEMENTS = {
     "classified_step_fields": CLASSIFIED_STEP_FIELDS_SQL,
     "step_records": STEP_RECORDS_SQL,
     "rejected_submissions": REJECTED_SUBMISSIONS_SQL,
+    "dangling_step_references": DANGLING_STEP_REFERENCES_SQL,
     "graph_nodes": GRAPH_NODES_SQL,
     "graph_edges": GRAPH_EDGES_SQL,
     "reachable_nodes": REACHABLE_NODES_SQL,

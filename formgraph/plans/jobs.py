@@ -109,6 +109,13 @@ def step_records(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_O
 
 # -- verdicts and graphs -------------------------------------------------------
 
+def dangling_step_references(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Steps of recent submissions whose predecessor names no existing position."""
+    from formgraph.operators.submissions import dangling_references
+
+    return dangling_references(_recent(spark, tables_dir, as_of).submissions)
+
+
 def rejected_submissions(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
                          quarantine_dir: str | None = None) -> DataFrame:
     """Recent submissions that cannot be converted, with the first reason."""
