@@ -395,6 +395,11 @@ def label_term_counts(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     return GA.label_terms(_recent(spark, tables_dir, as_of).graph)
 
 
+def submitter_design_counts(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Designs drawn and implemented per submitter over the form's whole history."""
+    return GA.submitter_design_counts(_history(spark, tables_dir, as_of).graph, D.flowchart_text_expr())
+
+
 def role_implementation_rates(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     return GA.role_implementation_rates(_recent(spark, tables_dir, as_of).result_records())
 
