@@ -471,7 +471,10 @@ def submission_edit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.rolling_active_accounts(_event_table(spark, tables_dir))
+    work = run_dir(spark, "account-hours")
+    query = C.start_account_hours(read_change_stream(spark, tables_dir), f"{work}/hours", f"{work}/checkpoint")
+    query.awaitTermination()
+    return C.rolling_active_accounts(C.read_account_hours(spark, f"{work}/hours"), _event_table(spark, tables_dir))
 
 
 # -- similarity and learned views -------------------------------------------------

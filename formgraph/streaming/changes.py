@@ -14,7 +14,7 @@ arrived in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -112,11 +112,61 @@ def submission_edit_sessions(events: DataFrame, gap_seconds: int = 1800) -> Data
     ).select("sid", "session_start", "session_end", "n_changes")
 
 
-def rolling_active_accounts(events: DataFrame, length: str = "24 hours", slide: str = "1 hour") -> DataFrame:
-    """Distinct accounts and changes per form in sliding windows of change time."""
-    windowed = events.withColumn("w", F.window(F.timestamp_seconds("changed"), length, slide))
-    return windowed.groupBy("w", "webform_id").agg(
-        F.count_distinct("uid").alias("n_accounts"),
-        F.count_distinct("sid", "changed").alias("n_changes"),
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "webform_id",
-             "n_accounts", "n_changes")
+def start_account_hours(changes: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Keep the distinct accounts of every form and hour of change as stream state.
+
+    The state holds one row per ``(hour, webform_id, uid)`` -- the hours an
+    account was active, not its raw changes -- checkpointed with the query.
+    There is no watermark: a change arriving days late still lands in its
+    hour, so the windows built from this table are exact whatever the
+    arrival order. Each micro-batch writes the rows it updated to its own
+    folder, rewritten if the batch is replayed.
+    """
+    hours = changes.groupBy(
+        F.window(F.timestamp_seconds("changed"), "1 hour").alias("hour"), "webform_id", "uid"
+    ).agg(F.count(F.lit(1)).alias("n_rows"))
+    table_dir = table_dir.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select(F.unix_seconds(F.col("hour.start")).alias("hour_start"), "webform_id", "uid") \
+            .write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id:012d}")
+
+    writer = hours.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
+    return writer.start()
+
+
+def read_account_hours(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct ``(hour_start, webform_id, uid)`` of the account-hours table."""
+    return spark.read.parquet(table_dir).select("hour_start", "webform_id", "uid").distinct()
+
+
+def _covering_windows(hour_start: Column, window_hours: int) -> Column:
+    """Starts of the hourly-sliding windows of ``window_hours`` containing an hour."""
+    return F.explode(F.sequence(hour_start - F.lit(3600 * (window_hours - 1)), hour_start, F.lit(3600)))
+
+
+def rolling_active_accounts(account_hours: DataFrame, events: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Distinct accounts and changes per form in windows of ``window_hours`` sliding by an hour.
+
+    Windows start on every whole UTC hour. Accounts come from the
+    account-hours state: each active hour is spread over the windows that
+    contain it and counted distinct per window. Changes are distinct
+    ``(sid, changed)`` of the event table; each falls in exactly one hour,
+    so per-hour counts simply add up over a window's hours. Both sides expand
+    reduced rows, never raw feed rows, by the window length.
+    """
+    accounts = account_hours.select(_covering_windows(F.col("hour_start"), window_hours).alias("start"),
+                                    "webform_id", "uid") \
+        .groupBy("start", "webform_id").agg(F.count_distinct("uid").alias("n_accounts"))
+    hour = F.floor(F.col("changed") / F.lit(3600)) * F.lit(3600)
+    per_hour = events.select("webform_id", "sid", "changed").distinct() \
+        .groupBy("webform_id", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("n"))
+    changes = per_hour.select(_covering_windows(F.col("hour_start"), window_hours).alias("start"), "webform_id", "n") \
+        .groupBy("start", "webform_id").agg(F.sum("n").cast("long").alias("n_changes"))
+    return accounts.join(changes, ["start", "webform_id"]).select(
+        F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds(F.col("start") + F.lit(3600 * window_hours)).alias("window_end"),
+        "webform_id", F.col("n_accounts").cast("long"), "n_changes",
+    )
