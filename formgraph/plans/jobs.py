@@ -455,7 +455,10 @@ def _event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_submission_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.latest_submission_changes(_event_table(spark, tables_dir))
+    """The newest change of every submission, written as a per-submission table."""
+    table = f"{run_dir(spark, 'latest-changes')}/latest"
+    C.latest_submission_changes(_event_table(spark, tables_dir)).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 def late_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
