@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formgraph import schemas
 
@@ -38,6 +39,49 @@ def read_type_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "type_rules")
 
 
+#: Node constructors named by the rule files, and the node kind each one draws.
+NODE_KIND_BY_CONSTRUCTOR = {
+    "OperationNode": "operation",
+    "ConditionNode": "condition",
+    "SubroutineNode": "subroutine",
+    "InputOutputNode": "inputoutput",
+}
+
+#: Constructor value of a branch marker, which draws no node of its own.
+MARKER_CONSTRUCTOR = "skip"
+
+
+def _json_object(spark: SparkSession, path: str, value_type: str) -> DataFrame:
+    """The entries of one JSON object file as ``(key, value)`` rows."""
+    text = spark.read.text(path, wholetext=True)
+    return text.select(F.explode(F.from_json("value", f"map<string,{value_type}>")).alias("key", "value"))
+
+
+def read_role_rules_json(spark: SparkSession, path: str) -> DataFrame:
+    """Role rules from a JSON object mapping each role to its name pattern."""
+    return _json_object(spark, path, "string").select(F.col("key").alias("role"), F.col("value").alias("pattern"))
+
+
+def read_type_rules_json(spark: SparkSession, path: str) -> DataFrame:
+    """Type rules from a JSON object mapping each step type to ``{name, function}``.
+
+    ``function`` names the node constructor; a marker (``skip``) draws no
+    node and takes its branch word from the end of its short name.
+    """
+    entries = _json_object(spark, path, "struct<name:string,function:string>")
+    constructor = F.regexp_extract("value.function", r"^\s*([A-Za-z]+)", 1)
+    kind = F.element_at(F.create_map(*[F.lit(x) for pair in NODE_KIND_BY_CONSTRUCTOR.items() for x in pair]),
+                        constructor)
+    marker = F.trim("value.function") == F.lit(MARKER_CONSTRUCTOR)
+    branch = F.when(marker, F.regexp_extract("value.name", r"(yes|no)$", 1))
+    return entries.select(
+        F.col("key").alias("step_type"),
+        F.col("value.name").alias("short_name"),
+        F.when(~marker, kind).alias("kind"),
+        F.when(branch != "", branch).alias("branch"),
+    )
+
+
 def read_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flowchart_results")
 
@@ -78,3 +122,7 @@ class FormTables:
             role_rules=read_role_rules(spark, tables_dir),
             type_rules=read_type_rules(spark, tables_dir),
         )
+
+    def with_rules(self, role_rules: DataFrame, type_rules: DataFrame) -> "FormTables":
+        """The same inputs with other rule tables, e.g. read from JSON rule files."""
+        return replace(self, role_rules=role_rules, type_rules=type_rules)
