@@ -107,15 +107,14 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     included. Equal fingerprints are linked, also those of texts without words.
     """
     marks = written(docs.select("doc_id", fingerprint(F.col("text"), size).alias("fingerprint")), "fingerprints")
-    distinct = marks.select("fingerprint").distinct()
     width = 64 // BLOCKS
     masks = []
     for free in combinations(range(BLOCKS), MAX_BITS):
         mask = (1 << 64) - 1 - sum(((1 << width) - 1) << (width * b) for b in free)
         masks.append(mask - (1 << 64) if mask >> 63 else mask)
     keys = F.array(*[F.struct(F.lit(i).cast("tinyint").alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(masks)])
-    buckets = distinct.select("fingerprint", F.inline(keys)).groupBy("table", "key").agg(
-        F.collect_list("fingerprint").alias("marks")).where(F.size("marks") > 1).select("marks")
+    buckets = marks.select("fingerprint", F.inline(keys)).groupBy("table", "key").agg(
+        F.collect_set("fingerprint").alias("marks")).where(F.size("marks") > 1).select("marks")
     groups = linked_groups(buckets.mapInArrow(bucket_links, "a bigint, b bigint"))
 
     # A group of fingerprints takes the smallest document that has one of them.
