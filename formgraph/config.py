@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-#: Machine name of the form whose submissions describe workflows.
+#: Machine name of the form whose submissions each describe a process.
 FORM_ID = "create_workflow"
 
 #: Reporting instant of the job entry points (UTC) and the change lookback.
@@ -51,17 +51,13 @@ RESULT_LENGTH_LIMITS = {
     "implemented": 5,
 }
 
-#: Upper bound on distinct answer keys for the wide view; a form with more
-#: keys than this is refused rather than building a huge plan.
-MAX_WIDE_KEYS = 2000
-
 #: Upper bound on selected submission ids broadcast to cut the answers
 #: before aggregation (about 8 bytes each); a larger selection is joined
 #: by shuffle instead.
 MAX_BROADCAST_SIDS = 2_000_000
 
-#: Upper bound on rows of a rule table before it is refused for broadcast.
-MAX_RULE_ROWS = 1000
+#: Rule rows that are broadcast; a larger rule table is joined by shuffle.
+MAX_BROADCAST_RULES = 1000
 
 
 def as_epoch(value: dt.datetime) -> int:

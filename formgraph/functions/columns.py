@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 UNICODE_BLANK = r"(?U)^\s+$"
 
 # An integer as typed into a form: optional spaces, an optional sign, digits.
-STEP_NUMBER = r"^ *[+-]?[0-9]+ *$"
+STEP_NUMBER = r"^ *[+-]?[0-9]+ *\z"
 
 
 def col_(c: str | Column) -> Column:

@@ -1,8 +1,9 @@
 """Rule tables: validation, size checks and their use as expressions.
 
-The role rules and type rules are small dimension tables maintained by the
-data team. They are validated before any conversion uses them and are only
-broadcast or inlined after their row count has been checked.
+The role rules and type rules are dimension tables maintained by hand. They are
+validated before any conversion uses them and then become part of its
+expressions: valid role rules are one for each role, and the type rules are one
+literal map however many there are.
 """
 
 from __future__ import annotations
@@ -10,22 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formgraph.config import BRANCHES, MAX_RULE_ROWS, NODE_KINDS, ROLE_COLUMNS
+from formgraph.config import BRANCHES, MAX_BROADCAST_RULES, NODE_KINDS, ROLE_COLUMNS
 
 
 class InvalidRulesError(ValueError):
     """Raised when a rule table fails validation; no conversion may run."""
 
 
-def bounded_rows(df: DataFrame, max_rows: int = MAX_RULE_ROWS, what: str = "rule table") -> list:
-    """Collect a dimension table after proving it has at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise InvalidRulesError(f"{what} has more than {max_rows} rows; refusing to inline it")
-    return rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_RULE_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_RULES) -> DataFrame:
     """Broadcast a dimension whose row count is proven small.
 
     Larger tables are returned as they are, so the planner falls back to a
@@ -81,9 +74,7 @@ def rule_catalog(role_rules: DataFrame, type_rules: DataFrame) -> DataFrame:
 
 
 def require_valid_rules(role_rules: DataFrame, type_rules: DataFrame) -> None:
-    """Stop before conversion when any rule is invalid or a rule table is too big."""
-    bounded_rows(role_rules.select("role"), what="role_rules")
-    bounded_rows(type_rules.select("step_type"), what="type_rules")
+    """Stop before conversion when any rule is invalid."""
     bad = rule_catalog(role_rules, type_rules).where(~F.col("valid")).select("rule_set", "name").limit(20).collect()
     if bad:
         raise InvalidRulesError("invalid rules: " + ", ".join(f"{r.rule_set}:{r.name!r}" for r in bad))
@@ -95,7 +86,7 @@ def role_matcher(role_rules: DataFrame, element: Column) -> Column:
     The validated rules are inlined as literal patterns so each regular
     expression is compiled once per task instead of once per row.
     """
-    rows = bounded_rows(role_rules, what="role_rules")
+    rows = role_rules.select("role", "pattern").collect()
     matches = [F.when(element.rlike(r["pattern"]), F.lit(r["role"])) for r in sorted(rows, key=lambda r: r["role"])]
     if not matches:
         return F.array().cast("array<string>")

@@ -9,10 +9,12 @@ row per answer key and cannot skew the join behind it.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formgraph.config import FORM_ID, MAX_BROADCAST_SIDS, MAX_WIDE_KEYS
+from formgraph.config import FORM_ID, MAX_BROADCAST_SIDS
 from formgraph.functions.columns import answer_key, epoch_to_timestamp
 from formgraph.functions.rules import is_small
 
@@ -57,19 +59,9 @@ def distinct_answer_keys(attributes: DataFrame) -> DataFrame:
     )
 
 
-def answer_key_list(attributes: DataFrame, max_keys: int = MAX_WIDE_KEYS) -> list[str]:
-    """Sorted list of the form's answer keys, the columns of the wide view.
-
-    The list is bounded by the form definition, not by the data; a form with
-    more than ``max_keys`` keys is refused with a clear error.
-    """
-    keys = (
-        attributes.where(F.col("element").isNotNull()).select("element").distinct()
-        .limit(max_keys + 1).collect()
-    )
-    if len(keys) > max_keys:
-        raise ValueError(f"the form uses more than {max_keys} answer keys; refusing to build a wide view")
-    return sorted(r["element"] for r in keys)
+def answer_key_list(attributes: DataFrame) -> list[str]:
+    """Sorted list of the form's answer keys, the columns of the wide view; the form's definition sets its length."""
+    return sorted(r["element"] for r in attributes.where(F.col("element").isNotNull()).select("element").distinct().collect())
 
 
 def latest_values(attributes: DataFrame) -> DataFrame:
@@ -143,7 +135,7 @@ def dense_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
 
     A key the submission lacks, or holds only nulls for, gives ``''``.
     """
-    key_array = F.array(*[F.lit(k) for k in keys]) if keys else F.array().cast("array<string>")
+    key_array = F.from_json(F.lit(json.dumps(keys)), "array<string>")
     return _cell_maps(rows).select(
         "sid",
         "changed_date",

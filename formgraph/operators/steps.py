@@ -13,12 +13,14 @@ an array back into the long table of the same name.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgraph.config import FIRST_FOLLOWS_KEY, METADATA_KEYS, ROLE_COLUMNS
 from formgraph.functions.columns import blank_to_zero, empty_to_null, parse_step_number, slot_number
-from formgraph.functions.rules import bounded_rows, role_matcher
+from formgraph.functions.rules import role_matcher
 
 
 def _cell_value(key: str) -> Column:
@@ -70,14 +72,8 @@ def with_classified(rows: DataFrame, role_rules: DataFrame) -> DataFrame:
 
 def _type_lookup(type_rules: DataFrame) -> Column:
     """The validated type rules inlined as ``map<step_type, struct<kind, branch>>``."""
-    rules = bounded_rows(type_rules.select("step_type", "kind", "branch"), what="type_rules")
-    if not rules:
-        return F.create_map().cast("map<string,struct<kind:string,branch:string>>")
-    entries = []
-    for r in rules:
-        entries += [F.lit(r["step_type"]), F.struct(F.lit(r["kind"]).cast("string").alias("kind"),
-                                                    F.lit(r["branch"]).cast("string").alias("branch"))]
-    return F.create_map(*entries)
+    rules = {r["step_type"]: {"kind": r["kind"], "branch": r["branch"]} for r in type_rules.select("step_type", "kind", "branch").collect()}
+    return F.from_json(F.lit(json.dumps(rules)), "map<string,struct<kind:string,branch:string>>")
 
 
 def with_steps(rows: DataFrame, type_rules: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 ``Conversion`` wires the operators together once, so every intermediate
 table (cells, steps, verdicts, graphs) is available to the jobs and reports
-and is computed from the same plan. The per-submission rows are persisted
-because the rejects, the graph tables and the results all read them.
+and is computed from the same plan. The per-submission rows are written to a
+new folder of the shared storage and read back, because the rejects, the graph
+tables and the results all read them.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ from formgraph.operators import diagrams as D
 from formgraph.operators import graph as G
 from formgraph.operators import steps as S
 from formgraph.operators import submissions as U
+from formgraph.session import run_dir
 from formgraph.sources.tables import FormTables
 
 
@@ -35,16 +36,13 @@ class Conversion:
 
     def __init__(self, tables: FormTables, cutoff: int | None = None, sids: DataFrame | None = None,
                  as_of: dt.datetime = config.DEFAULT_AS_OF, base_dir: str = config.DEFAULT_BASE_DIR,
-                 form_id: str = config.FORM_ID, validate_rules: bool = True, persist: bool = True):
+                 form_id: str = config.FORM_ID):
         self.tables = tables
         self.cutoff = cutoff
         self.sids = sids
         self.as_of = as_of
         self.base_dir = base_dir
         self.form_id = form_id
-        self.persist = persist
-        if validate_rules:
-            require_valid_rules(tables.role_rules, tables.type_rules)
 
     # -- per-submission rows ----------------------------------------------------
     @cached_property
@@ -60,33 +58,35 @@ class Conversion:
         return A.submission_cells(self.tables.answers, self.headers, self.cutoff, self.form_id,
                                  narrow=self.cutoff is not None or self.sids is not None)
 
+    @cached_property
+    def _classified_rows(self) -> DataFrame:
+        require_valid_rules(self.tables.role_rules, self.tables.type_rules)
+        return S.with_classified(S.with_prepared(S.with_metadata(self.cells)), self.tables.role_rules)
+
     @cached_property
     def submissions(self) -> DataFrame:
         """Cells, metadata, step fields, steps and verdict of every submission."""
-        rows = S.with_metadata(self.cells)
-        rows = S.with_prepared(rows)
-        rows = S.with_classified(rows, self.tables.role_rules)
-        rows = S.with_steps(rows, self.tables.type_rules)
+        rows = S.with_steps(self._classified_rows, self.tables.type_rules)
         rows = U.with_verdict(U.with_positions(rows))
-        if self.persist:
-            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        return rows
+        path = run_dir(rows.sparkSession, "conversion")
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     @property
     def metadata(self) -> DataFrame:
-        return S.metadata_table(self.submissions)
+        return S.metadata_table(S.with_metadata(self.cells))
 
     @property
     def prepared(self) -> DataFrame:
-        return S.prepared_table(self.submissions)
+        return S.prepared_table(S.with_prepared(self.cells))
 
     @property
     def classified(self) -> DataFrame:
-        return S.classified_table(self.submissions)
+        return S.classified_table(self._classified_rows)
 
     @property
     def role_lists(self) -> DataFrame:
-        return S.role_lists_table(self.submissions)
+        return S.role_lists_table(self._classified_rows)
 
     @property
     def steps(self) -> DataFrame:
@@ -147,10 +147,3 @@ class Conversion:
             "implemented",
             load_timestamp.alias("load_timestamp"),
         )
-
-    def release(self) -> None:
-        """Drop the persisted tables once a job is done with them."""
-        if self.persist:
-            for name in ("submissions",):
-                if name in self.__dict__:
-                    self.__dict__[name].unpersist()

@@ -164,35 +164,39 @@ def result_records(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS
 
 # -- result table jobs ----------------------------------------------------------
 
-def _target(spark: SparkSession, tables_dir: str, name: str) -> tuple[SnapshotTable, str]:
-    work = run_dir(spark, name)
+def _target(spark: SparkSession, tables_dir: str, name: str, results_dir: str | None,
+            copy_stored: bool = True) -> tuple[SnapshotTable, str]:
+    """The result table in ``results_dir`` and the folder of the job's other files.
+
+    A lasting table is created empty if absent. Without a folder the job works
+    on a new table, which starts as a copy of the stored one.
+    """
+    work = results_dir.rstrip("/") if results_dir else run_dir(spark, name)
     target = SnapshotTable(spark, f"{work}/results")
-    target.ensure(initial=T.read_results(spark, tables_dir))
+    target.ensure(initial=T.read_results(spark, tables_dir) if copy_stored and not results_dir else None)
     return target, work
 
 
 def convert_recent_submissions(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
-                               base_dir: str = BASE_DIR) -> DataFrame:
-    """The scheduled batch job over a copy of the stored result table."""
-    target, work = _target(spark, tables_dir, "convert-recent")
+                               base_dir: str = BASE_DIR, results_dir: str | None = None) -> DataFrame:
+    """The scheduled batch job; returns the result table, kept in ``results_dir`` if given."""
+    target, work = _target(spark, tables_dir, "convert-recent", results_dir)
     return batch.convert_recent(spark, T.FormTables.load(spark, tables_dir), target, work, as_of=as_of,
                                 base_dir=base_dir, storage_root=f"{work}/storage")
 
 
 def convert_all_submissions(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
-                            base_dir: str = BASE_DIR) -> DataFrame:
-    """Backfill of the whole history into a new result table."""
-    work = run_dir(spark, "convert-all")
-    target = SnapshotTable(spark, f"{work}/results")
-    target.ensure()
+                            base_dir: str = BASE_DIR, results_dir: str | None = None) -> DataFrame:
+    """Backfill of the whole history into a new result table or the one in ``results_dir``."""
+    target, work = _target(spark, tables_dir, "convert-all", results_dir, copy_stored=False)
     return batch.convert_all(spark, T.FormTables.load(spark, tables_dir), target, work, as_of=as_of,
                              base_dir=base_dir, storage_root=f"{work}/storage")
 
 
 def catch_up_conversions(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
-                         base_dir: str = BASE_DIR) -> DataFrame:
+                         base_dir: str = BASE_DIR, results_dir: str | None = None) -> DataFrame:
     """Convert the backlog of missing and outdated results."""
-    target, work = _target(spark, tables_dir, "catch-up")
+    target, work = _target(spark, tables_dir, "catch-up", results_dir)
     return batch.catch_up(spark, T.FormTables.load(spark, tables_dir), target, work, as_of=as_of,
                           base_dir=base_dir, storage_root=f"{work}/storage")
 
@@ -224,11 +228,19 @@ def export_diagram_files(spark: SparkSession, tables_dir: str, as_of: dt.datetim
     return export_diagrams(spark, spark.read.parquet(rows_path), f"{work}/storage")
 
 
-def refresh_results_stream(spark: SparkSession, tables_dir: str, base_dir: str = BASE_DIR) -> DataFrame:
-    """Run the refresh stream over the whole change log and return the table."""
-    target, work = _target(spark, tables_dir, "refresh")
-    query = start_refresh(spark, read_change_stream(spark, tables_dir), T.FormTables.load(spark, tables_dir), target,
-                          work, f"{work}/checkpoint", base_dir=base_dir)
+def refresh_results_stream(spark: SparkSession, tables_dir: str, base_dir: str = BASE_DIR,
+                           results_dir: str | None = None, feed_dir: str | None = None,
+                           as_of: dt.datetime | None = None) -> DataFrame:
+    """Read what is new in the change feed, reconvert the changed submissions, and return the result table.
+
+    With ``results_dir`` the table, the diagram files, the quarantine and the
+    place reached in the feed stay there, and the next call goes on from it.
+    ``feed_dir`` holds the feed if it isn't among the other tables.
+    """
+    target, work = _target(spark, tables_dir, "refresh", results_dir)
+    storage = f"{work}/storage" if results_dir else None
+    query = start_refresh(spark, read_change_stream(spark, feed_dir or tables_dir), lambda: T.FormTables.load(spark, tables_dir),
+                          target, work, f"{work}/checkpoint", base_dir=base_dir, storage_root=storage, as_of=as_of)
     query.awaitTermination()
     return target.read()
 
@@ -277,7 +289,7 @@ def audit_results_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_result_candidates(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return Q.check_result_candidates(_recent(spark, tables_dir, as_of, validate_rules=False).metadata)
+    return Q.check_result_candidates(_recent(spark, tables_dir, as_of).metadata)
 
 
 def decode_diagram_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -419,30 +431,23 @@ def graph_size_quantiles(spark: SparkSession, tables_dir: str, as_of: dt.datetim
 
 def approx_distinct_submitters_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct submitter names per UTC day of last change, whole history."""
-    meta = _history(spark, tables_dir, validate_rules=False).metadata
+    meta = _history(spark, tables_dir).metadata
     day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_date") / 86400).cast("int"))
     return meta.where(F.col("submit_as").isNotNull()).select(day.alias("day"), "submit_as").groupBy("day").agg(
         F.count_distinct("submit_as").alias("n_submitters"))
 
 
-def approx_top_step_labels(spark: SparkSession, tables_dir: str, support: float = 0.01, limit: int = 100) -> DataFrame:
-    """Frequent step labels of the whole history, found in one bounded-memory pass.
-
-    ``freqItems`` keeps at most ``1/support`` counters per partition and
-    returns a candidate set that contains every label above ``support``; the
-    candidates (a bounded list) are then counted exactly in a second pass.
-    """
+def approx_top_step_labels(spark: SparkSession, tables_dir: str, limit: int = 100, tracked: int = 20_000) -> DataFrame:
+    """Frequent step labels of the whole history, from one pass that keeps at most ``tracked`` counters for each task."""
     from formgraph.functions.columns import trim_unicode
 
     answers = A.workflow_form_answers(T.read_answers(spark, tables_dir))
     labels = answers.where(F.col("element").endswith("_description") & F.col("value").isNotNull()) \
         .select(F.lower(trim_unicode("value")).alias("label")).where(F.col("label") != "")
-    labels = labels.persist()
-    total = labels.count()
-    candidates = labels.freqItems(["label"], support).first()[0]
-    counted = labels.where(F.col("label").isin(candidates)).groupBy("label").agg(F.count(F.lit(1)).alias("approx_count"))
-    return counted.where(F.col("approx_count") > F.lit(0.005 * total)) \
-        .orderBy(F.col("approx_count").desc(), F.col("label")).limit(limit)
+    top = labels.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(label, {2 * limit}, {tracked})").alias("top"))
+    return top.select("total", F.inline("top")).where(F.col("count") > 0.0075 * F.col("total")) \
+        .select(F.col("item").alias("label"), F.col("count").alias("approx_count")) \
+        .orderBy(F.col("approx_count").desc(), "label").limit(limit)
 
 
 # -- change feed ------------------------------------------------------------------

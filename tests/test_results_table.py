@@ -66,7 +66,7 @@ def test_rerun_with_same_as_of_changes_nothing(spark):
     assert first == second
     sids = [r[1] for r in first]
     assert 5 in sids and 108 not in sids  # kept stored row; rejected shape never inserted
-    quarantine = spark.read.parquet(work + "/quarantine").select("sid", "reason").distinct().collect()
+    quarantine = spark.read.parquet(work + "/quarantine").select("sid", "reason").collect()
     assert {r.sid for r in quarantine} == {100 + s for s, v in S.EXPECTED.items() if isinstance(v, str)}
 
 

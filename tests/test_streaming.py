@@ -175,7 +175,7 @@ def test_refresh_restart_equals_single_run(spark, split, sf0001):
         for name in stages:
             for s in name:
                 _stage(parts + f"/part{s}", work + "/feed", f"p{s}")
-            start_refresh(spark, read_change_stream(spark, work + "/feed"), tables, target, work,
+            start_refresh(spark, read_change_stream(spark, work + "/feed"), lambda: tables, target, work,
                           work + "/ck").awaitTermination()
         return target.read().drop("load_timestamp", "saved_path")
 
@@ -189,7 +189,7 @@ def test_refresh_final_state_follows_greatest_change(spark, sf0001):
     target = SnapshotTable(spark, work + "/results")
     stored = read_results(spark, sf0001)
     target.ensure(stored)
-    start_refresh(spark, read_change_stream(spark, sf0001), FormTables.load(spark, sf0001), target, work,
+    start_refresh(spark, read_change_stream(spark, sf0001), lambda: FormTables.load(spark, sf0001), target, work,
                   work + "/ck").awaitTermination()
     after = {r.sid: r for r in target.read().collect()}
     before = {r.sid: r for r in stored.collect()}
