@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formgraph.llm.tables import ascii_lower, broadcast_if_small, written
+from formgraph.llm.tables import MAX_BROADCAST_DOCS, ascii_lower, broadcast_if_small, written
 
 WINDOW = 10
 GRAM = 5
@@ -112,7 +112,8 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.collect_set("item_id").alias("items"))
     wanted = broadcast_if_small(wanted, MAX_BROADCAST_ROWS)
 
-    close = docs.select("doc_id", "text").join(seen.where("found").select("doc_id").distinct(), "doc_id", "left_semi")
+    near = broadcast_if_small(seen.where("found").select("doc_id").distinct(), MAX_BROADCAST_DOCS)
+    close = docs.select("doc_id", "text").join(near, "doc_id", "left_semi")
     close = close.select("doc_id", words(F.col("text")).alias("words")).select("doc_id", F.inline(windows(F.col("words"), sizes)))
     hits = close.join(wanted, ["size", "key", "check"]).groupBy("doc_id").agg(
         covered(F.array_sort(F.collect_list(F.struct("start", "size")))).alias("n_hit"),
@@ -124,5 +125,5 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold benchmark text, all columns as they are."""
-    found = find_contamination(docs, items).where("n_hit > 0")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    found = written(find_contamination(docs, items).where("n_hit > 0").select("doc_id"), "contaminated")
+    return docs.join(broadcast_if_small(found, MAX_BROADCAST_DOCS), "doc_id", "left_anti").select(*docs.columns)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgraph.llm.links import linked_groups
-from formgraph.llm.tables import spare_name, written
+from formgraph.llm.tables import MAX_BROADCAST_DOCS, broadcast_if_small, spare_name, written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -129,5 +129,5 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """The document with the smallest ``doc_id`` of each group of near copies, all columns as they are."""
-    first = near_copies(docs, size).where("doc_id = component_id").select(F.col("doc_id").alias(kept := spare_name(docs, "kept_doc")))
-    return docs.join(first, docs["doc_id"] == F.col(kept), "left_semi")
+    copies = written(near_copies(docs, size).where("doc_id > component_id").select("doc_id"), "near-copies")
+    return docs.join(broadcast_if_small(copies, MAX_BROADCAST_DOCS), "doc_id", "left_anti").select(*docs.columns)

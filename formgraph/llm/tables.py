@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from formgraph.session import run_dir
 
 
+#: Document ids (with up to about 100 bytes beside each) that are broadcast to find their documents, so that texts
+#: stay where they are. More are joined by shuffle.
+MAX_BROADCAST_DOCS = 500_000
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
