@@ -31,18 +31,18 @@ PATTERNS = {
     "card": ("", re.compile(r"[0-9]([\x20-]?[0-9])+")),
     "phone": ("+", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")),
 }
-#: What a tagged span must look like to be kept.
+#: What is kept of a tagged stretch; one stretch may hold several finds side by side.
 LIKELY = {
     "email": re.compile(r"[^\s@]+@[^\s@]+\.[^\s@]*\w"),
     "ip": re.compile(r"\d{1,3}(\.\d{1,3}){3}"),
-    "card": re.compile(r"\d([ -]?\d){12,18}"),
+    "card": re.compile(r"(?<!\d)(\d{13,19}|\d{4}([ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"),
     "phone": re.compile(r"\+\d([ ().-]{0,2}\d){8,14}"),
 }
 
 #: Texts that lend their words to the training examples, and characters taken from each.
 TRAINING_TEXTS = 400
 TRAINING_CHARS = 2000
-STEPS = 160
+STEPS = 240
 BATCH = 192
 LENGTH = 72
 
@@ -98,9 +98,10 @@ def examples(texts: list[str], steps: int = STEPS, seed: int = 3) -> Iterator[tu
         for row, gold in zip(batch, tags):
             text = texts[rng.integers(len(texts))]
             at = rng.integers(max(1, len(text) - LENGTH))
-            parts = [(text[at:at + rng.integers(0, 30)], 0)]
+            parts = [(text[at:at + rng.integers(0, 20)], 0)]
             for _ in range(rng.integers(0, 4)):
-                kind = int(rng.integers(0, 5))
+                # Often the same kind again: side by side is where the patterns fail.
+                kind = parts[-1][1] if parts[-1][1] and rng.random() < 0.4 else int(rng.integers(0, 5))
                 parts += [(("", " ", " ", ", ")[rng.integers(4)] if kind == 0 or parts[-1][1] == 0 else " ", 0), (made_up(kind, rng), kind)]
             parts.append(((" ", " ", "\n", ". ", "### ")[rng.integers(5)] + text[at + 30:at + 30 + LENGTH], 0))
             whole = symbols("".join(p for p, _ in parts))[:LENGTH]
@@ -124,8 +125,8 @@ def all_spans(texts: list[str], tagger: Tagger) -> list[tuple[list, list]]:
         base, added = base_spans(text), []
         for tag, start, end in tagged:
             kind = KINDS[tag - 1]
-            if (m := LIKELY[kind].search(text, start, end)) and not any(a < m.end() and m.start() < b for _, a, b in base):
-                added.append((kind, *m.span()))
+            added += [(kind, *m.span()) for m in LIKELY[kind].finditer(text, start, end)
+                      if not any(a < m.end() and m.start() < b for _, a, b in base)]
         out.append((base, added))
     return out
 
