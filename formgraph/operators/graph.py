@@ -108,6 +108,14 @@ def graph_edges(graph: DataFrame) -> DataFrame:
     return graph.select("sid", F.inline("edges"))
 
 
+def designs(graph: DataFrame) -> DataFrame:
+    """Steps and links of each graph, without start and end nodes; 0 is the start of a link from the start and the end of one to the end."""
+    steps = F.transform(F.filter("nodes", lambda s: s["node_id"].between(1, F.col("n"))),
+                        lambda s: F.struct(s["node_id"].alias("pos"), s["kind"].alias("kind"), s["label"].alias("label")))
+    links = F.transform("edges", lambda e: _edge(e["src"], F.when(e["dst"] <= F.col("n"), e["dst"]).otherwise(0), e["branch"]))
+    return graph.select("sid", "changed_date", steps.alias("steps"), F.array_sort(links, _compare_edges).alias("links"))
+
+
 def reachable_nodes(graph: DataFrame) -> DataFrame:
     return graph.select("sid", F.explode("depths").alias("node_id", "depth"))
 

@@ -32,8 +32,12 @@ def with_positions(rows: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason() -> Column:
-    """The first reject reason that applies to a submission row, or null."""
+def reject_reason(marker_parent: str = "step_type") -> Column:
+    """The first reject reason that applies to a submission row, or null.
+
+    A branch marker must follow a step whose ``marker_parent`` field says
+    ``condition``: its type, or with ``kind`` every type that draws a decision.
+    """
     steps = F.col("steps")
     n = F.col("n")
     final_pos = F.col("final_pos")
@@ -52,7 +56,7 @@ def reject_reason() -> Column:
     bad_marker = F.exists(
         steps,
         lambda s: s["branch"].isNotNull()
-        & ~F.exists(steps, lambda t: (t["pos"] == s["follows"]) & (t["step_type"] == F.lit("condition"))),
+        & ~F.exists(steps, lambda t: (t["pos"] == s["follows"]) & (t[marker_parent] == F.lit("condition"))),
     )
     too_long = (
         (F.length("workflow_name") > 45) | (F.length("submit_as") > 45)
@@ -65,8 +69,8 @@ def reject_reason() -> Column:
     return verdict
 
 
-def with_verdict(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("reason", reject_reason())
+def with_verdict(rows: DataFrame, marker_parent: str = "step_type") -> DataFrame:
+    return rows.withColumn("reason", reject_reason(marker_parent))
 
 
 def dangling_references(rows: DataFrame) -> DataFrame:

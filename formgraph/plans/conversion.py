@@ -32,17 +32,19 @@ class Conversion:
     ``cutoff`` (epoch seconds) keeps only headers changed at or after it;
     ``None`` converts the whole history. ``sids`` optionally restricts the
     run to a DataFrame of submission ids (a backlog, a micro-batch).
+    ``marker_parent`` says which field of a step allows branch markers behind it.
     """
 
     def __init__(self, tables: FormTables, cutoff: int | None = None, sids: DataFrame | None = None,
                  as_of: dt.datetime = config.DEFAULT_AS_OF, base_dir: str = config.DEFAULT_BASE_DIR,
-                 form_id: str = config.FORM_ID):
+                 form_id: str = config.FORM_ID, marker_parent: str = "step_type"):
         self.tables = tables
         self.cutoff = cutoff
         self.sids = sids
         self.as_of = as_of
         self.base_dir = base_dir
         self.form_id = form_id
+        self.marker_parent = marker_parent
 
     # -- per-submission rows ----------------------------------------------------
     @cached_property
@@ -67,7 +69,7 @@ class Conversion:
     def submissions(self) -> DataFrame:
         """Cells, metadata, step fields, steps and verdict of every submission."""
         rows = S.with_steps(self._classified_rows, self.tables.type_rules)
-        rows = U.with_verdict(U.with_positions(rows))
+        rows = U.with_verdict(U.with_positions(rows), self.marker_parent)
         path = run_dir(rows.sparkSession, "conversion")
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)

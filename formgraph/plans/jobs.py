@@ -21,7 +21,7 @@ from formgraph.operators import diagrams as D
 from formgraph.operators import graph as G
 from formgraph.operators import graph_analysis as GA
 from formgraph.operators import quality as Q
-from formgraph.plans import batch
+from formgraph.plans import batch, versions
 from formgraph.plans.conversion import Conversion
 from formgraph.session import run_dir
 from formgraph.sources import tables as T
@@ -245,6 +245,43 @@ def refresh_results_stream(spark: SparkSession, tables_dir: str, base_dir: str =
     return target.read()
 
 
+def repair_stored_results(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
+                          base_dir: str = BASE_DIR, results_dir: str | None = None) -> DataFrame:
+    """Remove results of deleted submissions and give results that share an image file their own; returns the table.
+
+    The removed rows and the image files that no result names any more are
+    listed in ``removed`` and ``unused_files`` beside the table.
+    """
+    target, work = _target(spark, tables_dir, "repair", results_dir)
+    batch.repair_results(T.read_headers(spark, tables_dir), target, work, f"{work}/storage", as_of, base_dir)
+    return target.read()
+
+
+# -- design versions --------------------------------------------------------------
+
+def archive_design_versions(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Convert the whole history and archive every design that is new or has changed; returns the archive.
+
+    The archive stays in ``archive_dir``, with the rejected submissions beside
+    it, and the next call goes on from it. Without a folder the job works on a
+    copy of the stored archive.
+    """
+    work = archive_dir.rstrip("/") if archive_dir else run_dir(spark, "design-archive")
+    if not archive_dir:
+        T.read_design_versions(spark, tables_dir).write.parquet(f"{work}/versions")
+    return versions.archive(_history(spark, tables_dir), f"{work}/versions", f"{work}/quarantine")
+
+
+def design_revision_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Steps and links that differ between successive stored versions of a design."""
+    return versions.revision_diffs(T.read_design_versions(spark, tables_dir))
+
+
+def preview_rule_change(spark: SparkSession, tables_dir: str, proposed: DataFrame) -> DataFrame:
+    """Submissions whose verdict or diagram would change if ``proposed`` replaced the type rules; stores nothing."""
+    return versions.rule_change(T.FormTables.load(spark, tables_dir), proposed)
+
+
 # -- quality and catalogue reports ----------------------------------------------
 
 def load_rule_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,22 @@ RESULTS = T.StructType([
 
 RESULT_COLUMNS = [f.name for f in RESULTS.fields]
 
+DESIGN_VERSIONS = T.StructType([
+    T.StructField("version_id", T.LongType()),
+    T.StructField("sid", T.LongType()),
+    T.StructField("changed_date", T.TimestampType()),
+    T.StructField("steps", T.ArrayType(T.StructType([
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("label", T.StringType()),
+    ]))),
+    T.StructField("links", T.ArrayType(T.StructType([
+        T.StructField("src", T.IntegerType()),
+        T.StructField("dst", T.IntegerType()),
+        T.StructField("branch", T.StringType()),
+    ]))),
+])
+
 REJECTS = T.StructType([
     T.StructField("sid", T.LongType()),
     T.StructField("reason", T.StringType()),
@@ -71,4 +87,5 @@ TABLE_SCHEMAS = {
     "role_rules": ROLE_RULES,
     "type_rules": TYPE_RULES,
     "flowchart_results": RESULTS,
+    "design_versions": DESIGN_VERSIONS,
 }

@@ -86,6 +86,10 @@ def read_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flowchart_results")
 
 
+def read_design_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "design_versions")
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
               partition_column: str = "sid", lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
