@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formgraph.llm import bpe, chat, contamination, lines, nearest, personal_data, quality, repeats, simhash, warc
+from formgraph.llm import bpe, chat, contamination, lines, nearest, personal_data, quality, repeats, simhash, substrings, warc
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -92,3 +92,11 @@ def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     kept = repeats.drop_repeated_passages(docs, ("n_words", "n_removed"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document, how many go because they stand elsewhere too, in how many stretches, and a digest of the rest."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = substrings.without_repeats(docs, "left", keep_first=False)
+    return kept.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "left.n_removed", "left.n_spans",
+                       F.sha2("left.bytes", 256).alias("kept_sha256"))

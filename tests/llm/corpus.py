@@ -10,7 +10,11 @@ DOCS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars b
 
 
 def sha(text: str) -> str:
-    return hashlib.sha256(text.encode("utf-8")).hexdigest()
+    return sha_bytes(text.encode("utf-8"))
+
+
+def sha_bytes(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
 
 
 def numbered(*texts):
