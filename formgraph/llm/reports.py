@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formgraph.llm import bpe, chat, contamination, lines, nearest, personal_data, quality, repeats, simhash, substrings, warc
+from formgraph.llm import bpe, chat, contamination, lines, nearest, personal_data, quality, repeats, resampling, simhash, substrings, warc
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -100,3 +100,9 @@ def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = substrings.without_repeats(docs, "left", keep_first=False)
     return kept.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "left.n_removed", "left.n_spans",
                        F.sha2("left.bytes", 256).alias("kept_sha256"))
+
+
+def target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of each document by its likeness to the benchmark, and its rank in a draw of a tenth of them."""
+    drawn = resampling.resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
