@@ -24,14 +24,19 @@ from itertools import count, islice
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Contractions, words, numbers, other signs (each with a leading space) and runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose ids a Python worker remembers; at about 200 bytes each this bounds its memory.
-REMEMBERED_PIECES = 1_000_000
+#: Pieces whose ids a Python worker remembers (about 250 bytes each), and characters that it encodes at once.
+REMEMBERED_PIECES = 250_000
+SLICE_CHARS = 1_000_000
+
+#: Stands in for characters that the split pattern must take for neither letter nor number.
+NO_CHARACTER = "\uffff"
 
 
 class RankQueue:
@@ -83,11 +88,13 @@ class RankQueue:
 class Tokenizer:
     """Encoder and decoder of one vocabulary. It numbers the pieces it meets and keeps the packed ids of each."""
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, unknown: str = ""):
         self.numbers: dict[str, int] = defaultdict(count().__next__)
         self.packed: list[bytes] = []
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
-        self.split = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
+        self.unknown = frozenset(unknown)
+        self.first_unknown = min(unknown, default=chr(0x10FFFF))
         self.size = max(self.ranks.values()) + 1
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)])
         pairs = {self.ranks[t[:i]] * (self.size + 1) + self.ranks[t[i:]]: rank for t, rank in self.ranks.items()
@@ -166,12 +173,30 @@ class Tokenizer:
             now &= ~(follows & np.isin(owner[at], owner[at[early]]))
         return at[now], at[~now]
 
+    def pieces(self, text: str) -> list[str]:
+        """``text`` cut by the pattern; the characters in ``unknown`` count as neither letters nor numbers."""
+        if max(text, default="") < self.first_unknown or self.unknown.isdisjoint(text):
+            return self.pattern.findall(text)
+        known = "".join(NO_CHARACTER if c in self.unknown else c for c in text)
+        return [text[m.start():m.end()] for m in self.pattern.finditer(known)]
+
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Packed ids of each text, some texts at a time."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text)
+            if size >= SLICE_CHARS:
+                yield from self.encode_together(some)
+                some, size = [], 0
+        yield from self.encode_together(some)
+
+    def encode_together(self, texts: list[str]) -> Iterator[bytes]:
         """Packed ids of each text; the new pieces of all texts are merged together."""
         if len(self.packed) > REMEMBERED_PIECES:
             self.numbers, self.packed = defaultdict(count().__next__), []
         number = self.numbers.__getitem__
-        numbered = [np.fromiter(map(number, self.split(text)), np.int32) for text in texts]
+        numbered = [np.fromiter(map(number, self.pieces(text)), np.int32) for text in texts]
         new = [piece.encode("utf-8") for piece in islice(self.numbers, len(self.packed), None)]
         whole = [*map(self.ranks.get, new)]
         merged = iter(self.merge([piece for piece, rank in zip(new, whole) if rank is None]) if None in whole else ())
@@ -186,9 +211,23 @@ class Tokenizer:
 
 
 @lru_cache(maxsize=2)
-def tokenizer(rank_file: bytes, pattern: str) -> Tokenizer:
+def tokenizer(rank_file: bytes, pattern: str, unknown: str = "") -> Tokenizer:
     """One tokenizer per Python worker and vocabulary, kept from task to task."""
-    return Tokenizer(rank_file, pattern)
+    return Tokenizer(rank_file, pattern, unknown)
+
+
+@lru_cache(maxsize=1)
+def newer_characters() -> str:
+    """Letters and numbers of the ``regex`` package that are too new for tiktoken, which knows an earlier Unicode version."""
+    letters = r"[\p{L}\p{N}]"
+    only_letters = tiktoken.Encoding("letters", pat_str=letters, special_tokens={}, mergeable_ranks={bytes([b]): b for b in range(256)})
+    newer = ""
+    for start in range(0, 0x110000, 0x800):
+        if not 0xD800 <= start < 0xE000:  # surrogates are no characters
+            found = "".join(regex.findall(letters, "".join(map(chr, range(start, start + 0x800)))))
+            known = only_letters.decode(only_letters.encode_ordinary(found))
+            newer += "".join(sorted({*found} - {*known}))
+    return newer
 
 
 def read_ranks(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> bytes:
@@ -198,11 +237,12 @@ def read_ranks(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktok
 
 
 def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
-    """Packed token ids of a text; a null or empty text has none. Special tokens are ordinary text."""
+    """Packed token ids of a text, as tiktoken gives them; a null or empty text has none. Special tokens are ordinary text."""
+    unknown = newer_characters()
 
     @F.arrow_udf("binary")
     def packed_ids(texts: pa.Array) -> pa.Array:
-        return pa.array(tokenizer(rank_file, pattern).encode(t.as_py() or "" for t in texts), pa.binary())
+        return pa.array(tokenizer(rank_file, pattern, unknown).encode(t.as_py() or "" for t in texts), pa.binary())
 
     return packed_ids(text)
 

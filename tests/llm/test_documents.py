@@ -87,6 +87,8 @@ def test_tokens(spark, docs):
     encoding = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, special_tokens={}, mergeable_ranks={
         base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())})
     more = [c * n for c in "ab=. \n0é漢" for n in (2, 3, 5, 300)] + ["<|endoftext|> it's\n\n  x", "abab" * 500 + "aab" * 99]
+    # Characters from recent Unicode versions, which the splitters don't all know.
+    more += [f"a{c}b {c}{c} 1{c}2" for c in "\u088f\u0c5c\U00010940\u1c89\U0001fbf0"]
     table = docs.select("doc_id", "text").union(spark.createDataFrame([(1000 + i, t) for i, t in enumerate(more)], "doc_id bigint, text string"))
     encoded = table.withColumn("ids", bpe.encode(table["text"], ranks))
     for row in encoded.withColumn("again", bpe.decode(encoded["ids"], ranks)).collect():
@@ -95,6 +97,17 @@ def test_tokens(spark, docs):
         assert row.again == (row.text or "").encode("utf-8")
 
 
+def test_tokenizer_forgets_and_slices(monkeypatch):
+    """Texts give the same ids however many are encoded at once and however few pieces are remembered."""
+    texts = [f"made-up word{i} {i * i} again" for i in range(300)]
+    whole = [*bpe.Tokenizer(bpe.read_ranks()).encode(texts)]
+    monkeypatch.setattr(bpe, "SLICE_CHARS", 100)
+    monkeypatch.setattr(bpe, "REMEMBERED_PIECES", 50)
+    careful = bpe.Tokenizer(bpe.read_ranks())
+    assert [*careful.encode(texts)] == whole
+    assert len(careful.packed) < 100
+
+
 def test_reports_on_the_odd_tables(spark, odd_dir):
     docs = [tuple(r) for r in spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).select("doc_id", "text").collect()]
     items = [tuple(r) for r in spark.read.parquet(os.path.join(odd_dir, "benchmark.parquet")).select("item_id", "text").collect()]
