@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import pickle
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,16 +25,18 @@ from formgraph.llm.tagger import Tagger, symbols
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: Per kind: a character without which there is none, and the pattern.
+#: Characters of an e-mail address before its @, and what follows them.
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
+MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: Per other kind: a character without which there is none, and the pattern. None starts within a run of digits, so long runs are read once.
 PATTERNS = {
-    "email": ("@", re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")),
-    "ip": (".", re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")),
+    "ip": (".", re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")),
     "card": ("", re.compile(r"[0-9]([\x20-]?[0-9])+")),
     "phone": ("+", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")),
 }
 #: What is kept of a tagged stretch; one stretch may hold several finds side by side.
 LIKELY = {
-    "email": re.compile(r"[^\s@]+@[^\s@]+\.[^\s@]*\w"),
+    "email": re.compile(r"(?<![^\s@])[^\s@]+@[^\s@]+\.[^\s@.]*\w"),
     "ip": re.compile(r"\d{1,3}(\.\d{1,3}){3}"),
     "card": re.compile(r"(?<!\d)(\d{13,19}|\d{4}([ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"),
     "phone": re.compile(r"\+\d([ ().-]{0,2}\d){8,14}"),
@@ -43,6 +46,8 @@ LIKELY = {
 TRAINING_TEXTS = 400
 TRAINING_CHARS = 2000
 STEPS = 240
+#: Characters tagged at once.
+SLICE_CHARS = 2_000_000
 BATCH = 192
 LENGTH = 72
 
@@ -58,7 +63,6 @@ def luhn(number: list[int]) -> bool:
 
 
 CHECKS = {
-    "email": lambda text: True,
     "ip": lambda text: all(int(part) <= 255 for part in text.split(".") if len(part.lstrip("0")) <= 3) and all(len(p.lstrip("0")) <= 3 for p in text.split(".")),
     "card": lambda text: 13 <= len(number := digits(text)) <= 19 and luhn(number),
     "phone": lambda text: 9 <= len(digits(text)) <= 15,
@@ -67,8 +71,22 @@ CHECKS = {
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) by the exact patterns, by kind and start."""
-    return [(kind, *m.span()) for kind, (mark, pattern) in PATTERNS.items() if mark in text
-            for m in pattern.finditer(text) if CHECKS[kind](m[0])]
+    return mail_spans(text) + [(kind, *m.span()) for kind, (mark, pattern) in PATTERNS.items() if mark in text
+                               for m in pattern.finditer(text) if CHECKS[kind](m[0])]
+
+
+def mail_spans(text: str) -> list[tuple[str, int, int]]:
+    """E-mail addresses, found from each @, so that long texts without any cost nothing."""
+    found, free, at = [], 0, text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        start = free + len(before.rstrip(MAILBOX))
+        free = at + 1
+        if start < at and (host := MAIL_HOST.match(text, at)):
+            found.append(("email", start, host.end()))
+            free = host.end()
+        at = text.find("@", free)
+    return found
 
 
 def made_up(kind: int, rng: np.random.Generator) -> str:
@@ -111,10 +129,16 @@ def examples(texts: list[str], steps: int = STEPS, seed: int = 3) -> Iterator[tu
 
 
 def train(docs: DataFrame, max_texts: int = TRAINING_TEXTS, steps: int = STEPS) -> Tagger:
-    """A tagger trained on labelled spans amid the words of at most ``max_texts`` texts of ``docs``."""
-    some = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
+    """A tagger trained on labelled spans amid the words of at most ``max_texts`` texts of ``docs``.
+
+    The texts are picked by their ids alone and only then read, ``TRAINING_CHARS``
+    characters of each. Without any text the spans stand alone.
+    """
+    ids = docs.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
+    some = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("doc_id", F.substring("text", 1, TRAINING_CHARS))
+    texts = [text or "" for _, text in sorted(some.collect())]
     tagger = Tagger(len(KINDS) + 1)
-    tagger.train(examples([r[0] for r in some.select(F.substring("text", 1, TRAINING_CHARS)).collect()], steps))
+    tagger.train(examples(texts, steps))
     return tagger
 
 
@@ -136,18 +160,33 @@ def unpacked(model: bytes) -> Tagger:
     return pickle.loads(model)
 
 
+def slices(texts: pa.Array) -> Iterator[list[str]]:
+    """Some texts at a time, with about ``SLICE_CHARS`` characters."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text.as_py() or "")
+        size += len(some[-1])
+        if size >= SLICE_CHARS:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def find_spans(text: Column, tagger: Tagger) -> Column:
     """Array of (kind, start, stop, base) of a text: by kind and start, in code points, stop exclusive.
 
-    ``base`` tells the exact patterns' spans from added ones. A null text has none.
+    ``base`` tells the exact patterns' spans from added ones. A null or empty
+    text has none. A text of any length is read as a whole, in time that grows
+    with its length and with about 150 bytes of memory for each character.
     """
     model = pickle.dumps(tagger)
 
     @F.arrow_udf("array<struct<kind: string, start: int, stop: int, base: boolean>>")
     def spans(texts: pa.Array) -> pa.Array:
         rows = []
-        for at in range(0, len(texts), 1000):
-            for base, added in all_spans([t or "" for t in texts.slice(at, 1000).to_pylist()], unpacked(model)):
+        for some in slices(texts):
+            for base, added in all_spans(some, unpacked(model)):
                 found = [(*s, True) for s in base] + [(*s, False) for s in added]
                 found.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
                 rows.append([dict(zip(("kind", "start", "stop", "base"), s)) for s in found])

@@ -26,6 +26,12 @@ MARGIN = 12
 #: Windows read side by side.
 WIDTH = 1024
 
+#: Largest size of a cell's value and, in training, of a gradient that is passed on from step to step.
+LARGEST = np.float32(2)
+STEEPEST = np.float32(1)
+#: Loss per character on held-out examples from which on a training has failed. Usually less than 0.05 is left.
+POOR = 0.15
+
 LOWEST = np.repeat(np.array([0, 0, 0, -1], np.float32), HIDDEN)[:, None]
 
 
@@ -63,6 +69,7 @@ class Tagger:
         state[:, -1] = 1
         cell = np.zeros((2, HIDDEN, width), np.float32)
         gates, shown = np.empty((2, GATES, width), np.float32), np.empty_like(cell)
+        largest = np.full_like(cell, LARGEST)
         lowest, highest = np.zeros_like(gates) + LOWEST, np.ones_like(gates)  # whole arrays, as numpy is slow to stretch small ones
         for t in range(length):
             state[0, HIDDEN:-1], state[1, HIDDEN:-1] = seen[:, t], seen[:, length - 1 - t]
@@ -74,6 +81,7 @@ class Tagger:
             cell *= keep
             new *= take
             cell += new
+            np.minimum(np.maximum(cell, -largest, out=cell), largest, out=cell)
             np.minimum(np.maximum(cell, lowest[:, -HIDDEN:], out=shown), highest[:, :HIDDEN], out=shown)
             np.multiply(show, shown, out=state[:, :HIDDEN])
             hidden[t, :HIDDEN], hidden[length - 1 - t, HIDDEN:-1] = state[0, :HIDDEN], state[1, :HIDDEN]
@@ -109,34 +117,43 @@ class Tagger:
             state, raw, before = steps[t]
             gates = np.clip(raw, LOWEST, 1)
             take, keep, show, new = (gates[:, k * HIDDEN:(k + 1) * HIDDEN] for k in range(4))
-            cell = keep * before + take * new
+            cell = np.clip(keep * before + take * new, -LARGEST, LARGEST)
             d_show = d_state + np.stack([d_hidden[:HIDDEN, t], d_hidden[HIDDEN:, length - 1 - t]])
-            d_cell = d_cell + d_show * show * np.where(np.abs(cell) < 1, 1, 0.05)
+            d_cell = np.clip(d_cell + d_show * show * np.where(np.abs(cell) < 1, 1, 0.05), -STEEPEST, STEEPEST)
             d_gates = np.concatenate([d_cell * new, d_cell * before, d_show * np.clip(cell, -1, 1), d_cell * take], axis=1)
             d_gates *= np.where((raw > LOWEST) & (raw < 1), 1, 0.05)  # clipped gates keep a little slope, or they'd never learn
             d_cells += d_gates @ state.transpose(0, 2, 1)
             d_input = self.cells.transpose(0, 2, 1) @ d_gates
-            d_state, d_cell = d_input[:, :HIDDEN], d_cell * keep
+            d_state, d_cell = np.clip(d_input[:, :HIDDEN], -STEEPEST, STEEPEST), d_cell * keep
             for way, at in ((0, t), (1, length - 1 - t)):
                 for row, grad in zip(d_embedding, d_input[way, HIDDEN:-1]):
                     row += np.bincount(texts[at], grad, SYMBOLS)
         size = length * width
         return float(total.sum() - reached) / size, [d / size for d in (d_embedding, d_cells, d_output, d_moves)]
 
-    def train(self, batches: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.02) -> list[float]:
-        """Adam steps over batches of symbols and tags; returns the losses."""
+    def train(self, batches: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.02) -> float:
+        """Adam steps over batches of symbols and tags.
+
+        The first batch is held out. The parameters that do best on it are kept,
+        and their loss is returned.
+        """
+        unseen = next(batches)
         means = [(np.zeros_like(p), np.zeros_like(p)) for p in self.parameters()]
-        losses = []
+        best, kept = np.inf, []
         for step, (texts, gold) in enumerate(batches, 1):
-            loss, found = self.gradients(texts, gold)
-            losses.append(loss)
-            norm = np.sqrt(sum(float((g ** 2).sum()) for g in found))
+            _, found = self.gradients(texts, gold)
+            norm = np.sqrt(sum(float(np.square(g, dtype=np.float64).sum()) for g in found))
             for parameter, grad, (first, second) in zip(self.parameters(), found, means):
                 grad = grad * min(1, 1 / (norm + 1e-9))
                 first += 0.1 * (grad - first)
                 second += 0.01 * (grad ** 2 - second)
                 parameter -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
-        return losses
+            if step % 20 == 0 and (loss := self.gradients(*unseen)[0]) < best:
+                best, kept = loss, [p.copy() for p in self.parameters()]
+        if not best < POOR:
+            raise ArithmeticError(f"the tagger has not learnt its examples: loss {best} per character")
+        self.embedding, self.cells, self.output, self.moves = kept
+        return best
 
     def scores(self, texts: list[np.ndarray]) -> list[np.ndarray]:
         """Scores (tag, position) of whole texts of symbols, read in overlapping windows.

@@ -2,6 +2,8 @@
 
 import math
 import os
+import re
+import time
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ import pytest
 import corpus_pipeline
 from formgraph.llm import nearest, personal_data, quality, reports
 from formgraph.llm.tagger import Tagger, symbols
-from tests.llm.corpus import DOCS_SCHEMA, numbered
+from tests.llm.corpus import DOCS_SCHEMA, numbered, sha
 
 WORDS = "the quick report was sent to them and they read it with some care before noon"
 
@@ -29,6 +31,38 @@ def test_base_spans():
     assert personal_data.base_spans("") == []
 
 
+def plain_spans(text):
+    """(kind, start, end) by the patterns as they are written down, found one after the other from the left."""
+    number = lambda found: re.sub("[^0-9]", "", found)
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(number(m)) <= 19 and luhn(number(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(number(m)) <= 15),
+    }
+    return [(kind, *m.span()) for kind, (pattern, check) in kinds.items() for m in re.finditer(pattern, text) if check(m[0])]
+
+
+def test_base_spans_of_random_texts():
+    """Made-up texts of the characters that matter."""
+    rng = np.random.default_rng(6)
+    for alphabet in ("a@.", "a@.-é 1+", "12.", "0123456789. -", "+1 ().-"):
+        for _ in range(300):
+            text = "".join(np.array([*alphabet])[rng.integers(0, len(alphabet), rng.integers(1, 60))])
+            assert personal_data.base_spans(text) == plain_spans(text), text
+
+
+@pytest.mark.parametrize("part", ["1", "a", "@", "a@", ".", "1.", "+", "+1", "a.b@c", "x@y.", "+1(", "1 ", "-"])
+def test_long_texts_take_linear_time(part):
+    started = time.process_time()
+    personal_data.base_spans(part * (1_000_000 // len(part)) + "@ . +")
+    assert time.process_time() - started < 10
+
+
 def test_tagger_adds_what_patterns_miss(tagger):
     """Two card numbers side by side are one failing match to the pattern; the tagger finds nearly all of them."""
     rng = np.random.default_rng(8)
@@ -100,6 +134,7 @@ def test_personal_data_report(spark, odd_dir):
     found = reports.personal_data_spans(spark, odd_dir).collect()
     assert len(found) == len(texts)
     for r in found:
-        base = personal_data.base_spans(texts[r.doc_id])
+        base = plain_spans(texts[r.doc_id])
+        assert r.base_sha256 == sha(",".join(f"{k}:{a}:{b}" for k, a, b in base))
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == kind for k, _, _ in base) for kind in personal_data.KINDS]
         assert {f"{k}:{a}:{b}" for k, a, b in base} <= set(r.spans.split(","))
