@@ -1,53 +1,79 @@
 """Group words with their misspellings: words one edit apart, each led back to a far more frequent form.
 
-A word is cut into two halves of equal length. One inserted, deleted or replaced
-character spoils one half at most; the other stands in the changed word too, at
-its place or one beside it. So the shorter word of a pair gives its two halves,
-the longer one all runs of such lengths with their positions, and the two meet
-where a half equals a run that an edit can have moved there. Each meeting is
+A word is cut into two halves. One inserted, deleted or replaced character
+spoils one half at most; the other stands in the changed word too, at its place
+or one beside it. The spoilt half is cut once more in the same way, so that
+three quarters of a word survive every edit. The shorter word of a pair gives
+its surviving parts, the longer one all runs of characters that an edit can have
+moved to their places, and the two meet where these are equal. Each meeting is
 verified by its edit distance.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formgraph.llm.tables import ascii_lower, written
+from formgraph.llm.tables import written
 
 MIN_CHARS = 5
 MIN_COUNT = 3
 #: How many times more frequent a word's correct form is.
 RATIO = 2
 
-NO_LETTER = r"[^A-Za-zÀ-ÿ]+"
+LETTER = "[A-Za-zÀ-ÿ]"
+
+
+def count_words(min_chars: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts to (word, n), one row for each different word of a batch."""
+    find = re.compile(f"{LETTER}{{{min_chars},}}").findall
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter()
+            for text in batch.column(0):
+                counts.update(find((text.as_py() or "").encode("utf-8").lower().decode("utf-8")))  # on bytes, lower treats ASCII only
+            yield pa.record_batch([pa.array([*counts], pa.string()), pa.array([*counts.values()], pa.int64())], ["word", "n"])
+
+    return count
 
 
 def word_counts(docs: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MIN_COUNT) -> DataFrame:
     """(word, n): the runs of Latin letters in all texts, A-Z in lower case, with their number."""
-    found = docs.select(F.explode(F.split(ascii_lower(F.col("text")), NO_LETTER)).alias("word"))
-    return found.where(F.char_length("word") >= min_chars).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+    counts = docs.select("text").mapInArrow(count_words(min_chars), "word string, n bigint")
+    return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+
 
+def surviving_parts(word: Column, length: Column, moved: int) -> Column:
+    """What an edit leaves of a word of ``length`` characters: (length, way, part) for each place of the edit.
+
+    ``word`` is that word, or one that ``moved`` more characters at the place of
+    the edit have made of it.
+    """
+    def halves(text: Column, size: Column) -> list[tuple[Column, Column, Column]]:
+        """The half that survives, the one that doesn't, and the latter's size before the edit."""
+        middle = F.floor(size / 2).cast("int")
+        first = F.substring(text, F.lit(1), middle), F.substring(text, middle + 1, size - middle + moved), size - middle
+        last = F.substring(text, middle + 1 + moved, size - middle), F.substring(text, F.lit(1), middle + moved), middle
+        return [first, last]
 
-def half(word: Column, length: Column, second: int | Column, moved: int = 0) -> Column:
-    """The first (0) or second (1) half of a word of ``length`` characters; ``moved`` is what an edit puts before the second."""
-    size = F.floor(length / 2).cast("int")
-    return F.substring(word, (size + moved) * second + 1, size)
+    parts = [F.concat(half, quarter) for half, spoilt, size in halves(word, length) for quarter, _, _ in halves(spoilt, size)]
+    return F.array(*[F.struct(length.alias("length"), F.lit(way).alias("way"), part.alias("part")) for way, part in enumerate(parts)])
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(a, b): the pairs of different words one edit apart, each once; ``words`` has unique ``word``."""
     length = F.char_length("word")
-    halves = words.select(F.col("word").alias("a"), length.alias("length"), F.explode(F.array(F.lit(0), F.lit(1))).alias("second"))
-    halves = halves.withColumn("run", half(F.col("a"), F.col("length"), F.col("second")))
-    runs = F.array(*[F.struct((length - moved).alias("length"), F.lit(second).alias("second"), half(F.col("word"), length - moved, second, moved).alias("run"))
-                     for moved in (0, 1) for second in (0, 1)])
-    runs = words.select(F.col("word").alias("b"), F.inline(runs))
-    pairs = halves.join(runs, ["length", "second", "run"])
-    # Words of equal length meet both ways, and those that share both halves meet twice.
-    once = ((F.char_length("b") > F.col("length")) | (F.col("a") < F.col("b"))) & (
-        (F.col("second") == 0) | (half(F.col("a"), F.col("length"), 0) != half(F.col("b"), F.col("length"), 0)))
-    return pairs.where(once & (F.levenshtein("a", "b", 1) == 1)).select("a", "b")
+    shorter = words.select(F.col("word").alias("a"), F.inline(surviving_parts(F.col("word"), length, 0)))
+    longer = words.select(F.col("word").alias("b"), F.inline(F.concat(*[surviving_parts(F.col("word"), length - moved, moved) for moved in (0, 1)])))
+    once = (F.char_length("b") > F.col("length")) | (F.col("a") < F.col("b"))  # words of equal length meet both ways
+    met = shorter.join(longer, ["length", "way", "part"]).where(once & (F.levenshtein("a", "b", 1) == 1))
+    return met.select("a", "b").distinct()
 
 
 def last_forms(forms: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgraph.llm.repeats import FACTOR, mixed, powers
-from formgraph.llm.tables import broadcast_if_light, spare_name, written
+from formgraph.llm.tables import spare_name, written
 
 LENGTH = 400
 #: Parts of one anchor that a task sorts.
@@ -36,7 +36,7 @@ MAX_PARTS = 1000
 #: Windows in a part, bytes of a text hashed at once, and bytes sorted at once.
 PART_WINDOWS = 2000
 BLOCK = 1 << 20
-SORTED_BYTES = 1 << 21
+SORTED_BYTES = 1 << 16
 
 UP, DOWN = powers(FACTOR, BLOCK + (1 << 16)), powers(pow(FACTOR, -1, 2**64), BLOCK + (1 << 16))
 
@@ -113,19 +113,21 @@ def cut_out(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 def suffix_ranks(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A number for each start, ordered and equal as the ``length`` bytes from there are.
 
-    The bytes compared double from round to round: a string's rank follows from
-    the ranks of its two halves.
+    The strings compared grow from round to round: the rank of a long one
+    follows from the ranks of the shorter ones in it, as many as fit into 64 bits.
     """
     ranks, size = data.astype(np.uint64), 1
-    while 2 * size <= length:
-        if size < 8:  # up to eight bytes fit into a number as they are
-            ranks = (ranks[:-size] << np.uint64(8 * size)) | ranks[size:]
-        else:
-            ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
-            ranks = ranks[:-size] * np.uint64(len(data)) + ranks[size:]
-        size *= 2
-    ranks = np.unique(ranks, return_inverse=True)[1]
-    return ranks[starts] * len(data) + ranks[starts + length - size]
+    while True:
+        bits = max(int(ranks.max()).bit_length(), 1)
+        reach = min(size * (64 // bits), length)
+        last = reach == length
+        keys = np.zeros(len(starts) if last else len(ranks) - reach + size, np.uint64)
+        for at in range(0, reach, size):
+            at = min(at, reach - size)
+            keys = (keys << np.uint64(bits)) | (ranks[starts + at] if last else ranks[at:at + len(keys)])
+        if last:
+            return keys
+        ranks, size = np.unique(keys, return_inverse=True)[1].astype(np.uint64), reach
 
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:
@@ -228,16 +230,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     docs = docs.select("doc_id", "text").where(F.octet_length("text") >= length)
     digests = written(docs.select("doc_id", F.unhex(F.md5("text")).alias("digest"), F.octet_length("text").alias("stop")), "text-digests")
     copied = digests.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies")).where("copies > 1")
-    copies = written(digests.join(copied, "digest").select("doc_id", "first_doc", "stop"), "equal-texts")
+    # Written, so that the join shuffles for itself and Spark can split a digest or anchor with very many rows.
+    copies = written(digests.join(written(copied, "copied-digests"), "digest").select("doc_id", "first_doc", "stop"), "equal-texts")
     later = copies.where("doc_id > first_doc")
     whole = (later if keep_first else copies).select("doc_id", F.lit(0).alias("start"), "stop")
 
     parts = written(docs.mapInArrow(anchored_parts(length), "doc_id bigint, anchor bigint, first int, windows int, again boolean"), "anchored-parts")
     parts = parts.join(later.select("doc_id"), "doc_id", "left_anti")
     shared = parts.groupBy("anchor").agg(F.count("*").alias("parts"), F.max("again").alias("again")).where("parts > 1 or again")
-    shared = parts.join(shared.select("anchor", (F.col("parts") > MAX_PARTS).alias("frequent")), "anchor")
+    shared = written(shared.select("anchor", (F.col("parts") > MAX_PARTS).alias("frequent")), "shared-anchors")
+    shared = parts.join(shared, "anchor")
     shared = written(shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "windows", "frequent")).alias("parts")), "shared-parts")
-    pieces = docs.join(broadcast_if_light(shared, "parts"), "doc_id").select("doc_id", "text", "parts")
+    pieces = docs.join(shared.hint("merge"), "doc_id").select("doc_id", "text", "parts")
     pieces = written(pieces.mapInArrow(cut_out(length), "anchor bigint, doc_id bigint, first int, bytes binary, marks array<bigint>"), "shared-pieces")
 
     few = pieces.where("bytes is not null").select("anchor", "doc_id", "first", "bytes")
@@ -247,7 +251,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     marks = pieces.where("marks is not null").select("anchor", "doc_id", "first", F.posexplode("marks").alias("at", "mark"))
     marks = marks.select("anchor", "mark", "doc_id", (F.col("first") + F.col("at")).alias("start"))
     frequent = marks.groupBy("anchor", "mark").agg(F.count("*").alias("windows"), F.min(F.struct("doc_id", "start")).alias("earliest")).where("windows > 1")
-    again = marks.join(frequent, ["anchor", "mark"])
+    again = marks.join(written(frequent, "frequent-windows"), ["anchor", "mark"])
     if keep_first:
         again = again.where(F.struct("doc_id", "start") > F.col("earliest"))
     again = again.select("doc_id", "start", (F.col("start") + length).alias("stop"))
@@ -283,7 +287,7 @@ def without_repeats(docs: DataFrame, column: str, length: int = LENGTH, keep_fir
     doc, spans = spare_name(docs, "repeated_in"), spare_name(docs, "repeated_spans")
     found = written(repeated_spans(docs, length, keep_first).select(F.col("doc_id").alias(doc), F.col("spans").alias(spans)), "repeated-spans")
     left: Column = F.arrow_udf(remaining, "struct<n_removed: bigint, n_spans: bigint, bytes: binary>")("text", spans)
-    return docs.join(broadcast_if_light(found, spans), docs["doc_id"] == F.col(doc), "left").withColumn(column, left).drop(doc, spans)
+    return docs.join(found.hint("merge"), docs["doc_id"] == F.col(doc), "left").withColumn(column, left).drop(doc, spans)
 
 
 def drop_repeated_substrings(docs: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:

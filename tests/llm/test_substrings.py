@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from formgraph.llm import reports, substrings, tables
+from formgraph.llm import reports, substrings
 from tests.llm.corpus import DOCS_SCHEMA, numbered, sha_bytes
 
 
@@ -48,7 +48,6 @@ def made_up_texts():
 @pytest.mark.parametrize("most", [substrings.MAX_PARTS, 3, 0])
 def test_repeats_of_any_kind(spark, monkeypatch, keep_first, most):
     monkeypatch.setattr(substrings, "MAX_PARTS", most)
-    monkeypatch.setattr(tables, "MAX_BROADCAST_ITEMS", most)
     rows = made_up_texts()
     docs = spark.createDataFrame(rows, DOCS_SCHEMA).repartition(3).withColumnRenamed("source", "spans").withColumnRenamed("lang", "start")
     expected = plain_result([r[:2] for r in rows], 30, keep_first)
