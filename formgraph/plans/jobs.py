@@ -2,7 +2,7 @@
 
 Every function takes ``(spark, tables_dir)`` plus keyword parameters with
 defaults, reads the inputs with declared schemas and runs one job or report
-over the whole tables. Jobs that write (result snapshots, quarantine, event
+over the whole tables. Jobs that write (result tables, quarantine, event
 tables, diagram files) do so below a fresh folder inside the shared folder
 named by ``spark.checkpoint.dir``.
 """
@@ -26,7 +26,7 @@ from formgraph.plans.conversion import Conversion
 from formgraph.session import run_dir
 from formgraph.sources import tables as T
 from formgraph.sources.diagram_files import export_diagrams
-from formgraph.sources.results_table import SnapshotTable, append_table
+from formgraph.sources.results_table import ResultsTable, append_table
 from formgraph.streaming import changes as C
 from formgraph.streaming.refresh import start_refresh
 from formgraph.streaming.source import read_change_stream
@@ -165,14 +165,14 @@ def result_records(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS
 # -- result table jobs ----------------------------------------------------------
 
 def _target(spark: SparkSession, tables_dir: str, name: str, results_dir: str | None,
-            copy_stored: bool = True) -> tuple[SnapshotTable, str]:
+            copy_stored: bool = True) -> tuple[ResultsTable, str]:
     """The result table in ``results_dir`` and the folder of the job's other files.
 
     A lasting table is created empty if absent. Without a folder the job works
     on a new table, which starts as a copy of the stored one.
     """
     work = results_dir.rstrip("/") if results_dir else run_dir(spark, name)
-    target = SnapshotTable(spark, f"{work}/results")
+    target = ResultsTable(spark, f"{work}/results")
     target.ensure(initial=T.read_results(spark, tables_dir) if copy_stored and not results_dir else None)
     return target, work
 

@@ -14,7 +14,7 @@ from formgraph.functions.rules import InvalidRulesError
 from formgraph.plans import jobs, versions
 from formgraph.plans.batch import repair_results
 from formgraph.plans.conversion import Conversion
-from formgraph.sources.results_table import SnapshotTable
+from formgraph.sources.results_table import ResultsTable
 from formgraph.sources.tables import read_design_versions
 from tests import shapes as S
 
@@ -123,7 +123,7 @@ def test_repair_of_results(spark, tmp_path):
         return AT, sid, f"Process {sid}", "user7", "analyst", bytearray(b"PHN2Zy8+"), path, "No", AT - dt.timedelta(days=1)
 
     rows = [row(1, "/d/a.svg"), row(2, "/d/a.svg"), row(3, "/d/b.svg"), row(4, "/d/c.svg"), row(5, "/d/c.svg"), row(6, "/d/C.svg"), row(7, "/d/gone.svg")]
-    table = SnapshotTable(spark, f"{tmp_path}/results")
+    table = ResultsTable(spark, f"{tmp_path}/results")
     table.ensure(initial=spark.createDataFrame(rows, schemas.RESULTS))
     headers = spark.createDataFrame(S.headers_for([1, 2, 3, 4, 6]), schemas.FORM_SUBMISSIONS)
 

@@ -1,17 +1,18 @@
-"""The snapshot result table, upserts, batch jobs and the diagram export."""
+"""The result table, upserts, batch jobs and the diagram export."""
 
 import base64
 import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from formgraph import schemas
 from formgraph.plans import batch
 from formgraph.plans.conversion import Conversion
 from formgraph.sources.diagram_files import export_diagrams
-from formgraph.sources.results_table import SnapshotTable, ensure_parquet_table
+from formgraph.sources.results_table import ResultsTable, ensure_parquet_table
 from tests import shapes as S
 
 T0 = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
@@ -22,7 +23,7 @@ def _row(sid, changed, name="w"):
 
 
 def test_upsert_replaces_inserts_and_keeps(spark):
-    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    table = ResultsTable(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
     table.ensure(spark.createDataFrame([_row(1, T0), _row(2, T0)], schemas.RESULTS))
     later = T0 + dt.timedelta(days=1)
     table.upsert(spark.createDataFrame([_row(2, later, "new"), _row(3, later, "new")], schemas.RESULTS), batch_key="b1")
@@ -34,12 +35,48 @@ def test_upsert_replaces_inserts_and_keeps(spark):
     assert table.version() == 2
 
 
+def _files(location):
+    return {os.path.join(d, f) for d, _, files in os.walk(location + "/rows") for f in files if f.endswith(".parquet")}
+
+
+def test_upsert_rewrites_only_partitions_with_changes(spark, tmp_path):
+    table = ResultsTable(spark, str(tmp_path), range_sids=10)
+    table.ensure(spark.createDataFrame([_row(sid, T0) for sid in (-3, 5, 12, 13, 25, 31)], schemas.RESULTS))
+    before = _files(table.location)
+    updates = spark.createDataFrame([_row(12, T0, "new"), _row(40, T0, "new")], schemas.RESULTS)
+    table.upsert(updates, "b", deleted=spark.createDataFrame([(31,), (99,)], "sid long"))
+    assert {r.sid: r.workflow_name for r in table.read().collect()} == {-3: "w", 5: "w", 12: "new", 13: "w", 25: "w", 40: "new"}
+    ranges = {f.split("sid_range=")[1].split("/")[0] for f in before & _files(table.location)}
+    assert ranges == {"-1", "0", "2"}
+
+
+def test_upsert_that_fails(spark, tmp_path, monkeypatch):
+    """A failure before the rows are merged changes nothing; one while they are put in place is made good by the next call."""
+    table = ResultsTable(spark, str(tmp_path))
+    table.ensure(spark.createDataFrame([_row(1, T0)], schemas.RESULTS))
+    bad = spark.createDataFrame([_row(1, T0, "new")], schemas.RESULTS).withColumn("workflow_name", F.raise_error(F.lit("made up")).cast("string"))
+    with pytest.raises(Exception, match="made up"):
+        table.upsert(bad, "b1")
+    assert [r.workflow_name for r in table.read().collect()] == ["w"] and not table.has_batch("b1")
+
+    def fail(rows):
+        raise IOError("made-up storage failure")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(table, "_replace", fail)
+        with pytest.raises(IOError):
+            table.upsert(spark.createDataFrame([_row(1, T0, "new"), _row(2, T0)], schemas.RESULTS), "b2")
+    again = ResultsTable(spark, str(tmp_path))
+    assert {r.sid: r.workflow_name for r in again.read().collect()} == {1: "new", 2: "w"}
+    assert again.has_batch("b2") and again.version() == 2
+
+
 def test_ensure_leaves_existing_table_untouched(spark):
-    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    table = ResultsTable(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
     table.ensure(spark.createDataFrame([_row(1, T0)], schemas.RESULTS))
     table.ensure(spark.createDataFrame([_row(9, T0)], schemas.RESULTS))
     assert [r.sid for r in table.read().collect()] == [1]
-    empty = SnapshotTable(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/absent")
+    empty = ResultsTable(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/absent")
     assert empty.ensure().count() == 0 and empty.read().columns == schemas.RESULT_COLUMNS
 
 
@@ -58,7 +95,7 @@ def _shape_tables(spark, shapes=range(14)):
 def test_rerun_with_same_as_of_changes_nothing(spark):
     tables = _shape_tables(spark)
     work = tempfile.mkdtemp(prefix="job-", dir="/tmp")
-    target = SnapshotTable(spark, work + "/results")
+    target = ResultsTable(spark, work + "/results")
     target.ensure(spark.createDataFrame([_row(100, T0), _row(5, T0)], schemas.RESULTS))
     as_of = dt.datetime(2025, 6, 16, 0, 3, tzinfo=dt.timezone.utc)
     first = sorted(map(tuple, batch.convert_recent(spark, tables, target, work, as_of=as_of).collect()))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formgraph import schemas
-from formgraph.sources.results_table import SnapshotTable
+from formgraph.sources.results_table import ResultsTable
 from formgraph.sources.tables import FormTables, read_change_log, read_results
 from formgraph.streaming import changes as C
 from formgraph.streaming.refresh import start_refresh
@@ -170,7 +170,7 @@ def test_refresh_restart_equals_single_run(spark, split, sf0001):
     def run(stages):
         work = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
         os.makedirs(work + "/feed")
-        target = SnapshotTable(spark, work + "/results")
+        target = ResultsTable(spark, work + "/results")
         target.ensure(stored)
         for name in stages:
             for s in name:
@@ -186,7 +186,7 @@ def test_refresh_final_state_follows_greatest_change(spark, sf0001):
     import os
 
     work = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
-    target = SnapshotTable(spark, work + "/results")
+    target = ResultsTable(spark, work + "/results")
     stored = read_results(spark, sf0001)
     target.ensure(stored)
     start_refresh(spark, read_change_stream(spark, sf0001), lambda: FormTables.load(spark, sf0001), target, work,
