@@ -10,6 +10,8 @@ step array, so every link is resolved by index instead of a self-join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,12 @@ def _edge(src: Column, dst: Column, branch: Column | None = None) -> Column:
     )
 
 
+def link_source(pos: Column) -> Column:
+    """The node that a link from a position starts at: a branch marker stands for its condition."""
+    step = _step(F.col("steps"), pos)
+    return F.when(step["branch"].isNull(), pos).otherwise(step["follows"])
+
+
 def nodes_expr() -> Column:
     """Start, end and one node per non-marker step, ordered by node id."""
     def terminal(node_id: Column, kind: str) -> Column:
@@ -46,14 +54,9 @@ def edges_expr() -> Column:
     steps = F.col("steps")
 
     def link_into(c: Column) -> Column:
-        parent = _step(steps, c["follows"])
-        return F.when(parent["branch"].isNull(), _edge(c["follows"], c["pos"])).otherwise(
-            _edge(parent["follows"], c["pos"], parent["branch"])
-        )
-
-    final = _step(steps, F.col("final_pos"))
-    end = F.col("n") + 1
-    end_edge = F.when(final["branch"].isNull(), _edge(F.col("final_pos"), end)).otherwise(_edge(final["follows"], end))
+        return _edge(link_source(c["follows"]), c["pos"], _step(steps, c["follows"])["branch"])
+
+    end_edge = _edge(link_source(F.col("final_pos")), F.col("n") + 1)
     inner = F.transform(F.filter(steps, lambda c: c["branch"].isNull() & (c["follows"] >= 1)), link_into)
     edges = F.array_distinct(F.concat(F.array(_edge(F.lit(0), F.lit(1))), inner, F.array(end_edge)))
     return F.array_sort(edges, _compare_edges)
@@ -77,27 +80,50 @@ def _compare_edges(a: Column, b: Column) -> Column:
     )
 
 
-def depths_expr(edges: Column, n_nodes: Column) -> Column:
-    """Breadth-first depths from node 0 as a ``map<node_id, depth>``.
+def predecessors(alone: Callable[[Column], Column] | None = None) -> Column:
+    """The node before each node, by node id, and behind them one entry that stands for no node and points to itself.
 
-    Round ``i`` adds the nodes first reached by a path of ``i`` links; a graph
-    of ``k`` nodes needs at most ``k - 1`` rounds, so path length is unbounded
-    by anything but the graph itself.
+    Every node has one link into it at most, except the first step: the start
+    links to it, and it may follow another step as well. ``alone`` says what a
+    node without a link into it points to. Left out, only paths from the start
+    matter: the first step then follows the start in any case, and nodes without
+    a predecessor point to no node.
     """
+    nowhere = F.col("n") + 2
+    without = alone or (lambda node: nowhere)
+
+    def before(c: Column) -> Column:
+        own = F.when(c["branch"].isNull() & (c["follows"] >= 1), link_source(c["follows"]))
+        start = (c["pos"] == 1) & (own.isNull() if alone else F.lit(True))
+        return F.when(start, F.lit(0)).otherwise(F.coalesce(own, without(c["pos"])))
+
+    return F.concat(F.array(without(F.lit(0)) if alone else F.lit(0)), F.transform("steps", before),
+                    F.array(link_source(F.col("final_pos")), nowhere)).cast("array<int>")
+
+
+def followed(before: Column) -> Column:
+    """Where following ``before`` leads from each node: the node reached (``to``), the ``links`` on the way and the ``lowest`` node on it.
+
+    The way doubles from round to round until it is longer than any path, so it
+    ends at a node that points to itself, or on a cycle.
+    """
+    first = F.transform(before, lambda to, node: F.struct(to.alias("to"), (to != node).cast("int").alias("links"), F.least(to, node).alias("lowest")))
+
+    def double(ways: Column, _: Column) -> Column:
+        def on(way: Column) -> Column:
+            rest = F.get(ways, way["to"])
+            return F.struct(rest["to"].alias("to"), (way["links"] + rest["links"]).alias("links"), F.least(way["lowest"], rest["lowest"]).alias("lowest"))
 
-    def round_(acc: Column, i: Column) -> Column:
-        reached = F.filter(edges, lambda e: acc[e["src"]].isNotNull() & acc[e["dst"]].isNull())
-        new = F.array_distinct(F.transform(reached, lambda e: F.struct(e["dst"].alias("key"), i.alias("value"))))
-        return F.map_concat(acc, F.map_from_entries(new))
+        return F.transform(ways, on)
 
-    start = F.create_map(F.lit(0), F.lit(0))
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(n_nodes - 1, F.lit(1))), start, round_)
+    return F.aggregate(F.sequence(F.lit(1), F.ceil(F.log2(F.size(before)))), first, double)
 
 
 def with_graph(accepted: DataFrame) -> DataFrame:
-    """Add ``nodes``, ``edges`` and ``depths`` to accepted submission rows."""
-    g = accepted.withColumn("nodes", nodes_expr()).withColumn("edges", edges_expr())
-    return g.withColumn("depths", depths_expr(F.col("edges"), F.size("nodes")))
+    """Add ``nodes``, ``edges`` and ``depths`` (the distance of each node that the start reaches) to accepted submission rows."""
+    ways = F.transform(followed(predecessors()), lambda way, node: F.struct(way["to"].alias("to"), node.alias("key"), way["links"].alias("value")))
+    depths = F.map_from_entries(F.transform(F.filter(ways, lambda w: w["to"] == 0), lambda w: F.struct(w["key"], w["value"])))
+    return accepted.withColumn("nodes", nodes_expr()).withColumn("edges", edges_expr()).withColumn("depths", depths)
 
 
 def graph_nodes(graph: DataFrame) -> DataFrame:
