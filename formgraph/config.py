@@ -56,6 +56,9 @@ RESULT_LENGTH_LIMITS = {
 #: by shuffle instead.
 MAX_BROADCAST_SIDS = 2_000_000
 
+#: Answer keys that become columns of the wide view.
+MAX_COLUMNS = 10_000
+
 #: Rule rows that are broadcast; a larger rule table is joined by shuffle.
 MAX_BROADCAST_RULES = 1000
 

@@ -2,13 +2,13 @@
 
 The role rules and type rules are dimension tables maintained by hand. They are
 validated before any conversion uses them and then become part of its
-expressions: valid role rules are one for each role, and the type rules are one
-literal map however many there are.
+expressions. Valid role rules are one for each role. Type rules are a literal
+map up to ``MAX_BROADCAST_RULES`` of them, and joined to the steps beyond.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from formgraph.config import BRANCHES, MAX_BROADCAST_RULES, NODE_KINDS, ROLE_COLUMNS
@@ -37,9 +37,9 @@ def _valid_regex(pattern: Column) -> Column:
     return pattern.isNotNull() & F.expr("try_reflect('java.util.regex.Pattern', 'compile', pattern)").isNotNull()
 
 
-def rule_catalog(role_rules: DataFrame, type_rules: DataFrame) -> DataFrame:
-    """Both rule sets as one checked table with a ``valid`` flag per rule."""
-    roles = role_rules.select(
+def role_catalog(role_rules: DataFrame) -> DataFrame:
+    """Role rules as (rule_set, name, pattern, short_name, kind, branch) with a ``valid`` flag for each."""
+    rules = role_rules.select(
         F.lit("role").alias("rule_set"),
         F.col("role").alias("name"),
         F.col("pattern"),
@@ -47,12 +47,13 @@ def rule_catalog(role_rules: DataFrame, type_rules: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("kind"),
         F.lit(None).cast("string").alias("branch"),
     )
-    role_valid = (
-        F.col("name").isin(*ROLE_COLUMNS)
-        & (F.count(F.lit(1)).over(Window.partitionBy("rule_set", "name")) == 1)
-        & _valid_regex(F.col("pattern"))
-    )
-    types = type_rules.select(
+    valid = F.col("name").isin(*ROLE_COLUMNS) & _unique_name() & _valid_regex(F.col("pattern"))
+    return rules.withColumn("valid", F.coalesce(valid, F.lit(False)))
+
+
+def type_catalog(type_rules: DataFrame) -> DataFrame:
+    """Step-type rules in the columns of ``role_catalog``."""
+    rules = type_rules.select(
         F.lit("type").alias("rule_set"),
         F.col("step_type").alias("name"),
         F.lit(None).cast("string").alias("pattern"),
@@ -60,34 +61,44 @@ def rule_catalog(role_rules: DataFrame, type_rules: DataFrame) -> DataFrame:
         "kind",
         "branch",
     )
-    one_of = F.col("kind").isNull() != F.col("branch").isNull()
-    type_valid = (
+    valid = (
         F.col("name").isNotNull()
-        & (F.count(F.lit(1)).over(Window.partitionBy("rule_set", "name")) == 1)
-        & one_of
+        & _unique_name()
+        & (F.col("kind").isNull() != F.col("branch").isNull())
         & (F.col("kind").isNull() | F.col("kind").isin(*NODE_KINDS))
         & (F.col("branch").isNull() | F.col("branch").isin(*BRANCHES))
     )
-    return roles.withColumn("valid", F.coalesce(role_valid, F.lit(False))).unionByName(
-        types.withColumn("valid", F.coalesce(type_valid, F.lit(False)))
-    )
+    return rules.withColumn("valid", F.coalesce(valid, F.lit(False)))
+
+
+def _unique_name() -> Column:
+    return F.count(F.lit(1)).over(Window.partitionBy("name")) == 1
+
+
+def rule_catalog(role_rules: DataFrame, type_rules: DataFrame) -> DataFrame:
+    """Both rule sets as one checked table."""
+    return role_catalog(role_rules).unionByName(type_catalog(type_rules))
 
 
-def require_valid_rules(role_rules: DataFrame, type_rules: DataFrame) -> None:
-    """Stop before conversion when any rule is invalid."""
-    bad = rule_catalog(role_rules, type_rules).where(~F.col("valid")).select("rule_set", "name").limit(20).collect()
-    if bad:
-        raise InvalidRulesError("invalid rules: " + ", ".join(f"{r.rule_set}:{r.name!r}" for r in bad))
+def checked_rules(catalog: DataFrame, most: int) -> list[Row] | None:
+    """The rules of a catalog; None if there are more than ``most``. Stops before conversion when any rule is invalid."""
+    rows = catalog.limit(most + 1).collect()
+    if len(rows) > most:
+        rows = catalog.where(~F.col("valid")).limit(20).collect()
+        most = -1
+    if bad := [r for r in rows if not r.valid]:
+        raise InvalidRulesError("invalid rules: " + ", ".join(f"{r.rule_set}:{r.name!r}" for r in bad[:20]))
+    return rows if most >= 0 else None
 
 
 def role_matcher(role_rules: DataFrame, element: Column) -> Column:
     """Array of the roles whose pattern is found in ``element``.
 
-    The validated rules are inlined as literal patterns so each regular
-    expression is compiled once per task instead of once per row.
+    The checked rules, one for each role at most, are inlined as literal patterns
+    so each regular expression is compiled once per task instead of once per row.
     """
-    rows = role_rules.select("role", "pattern").collect()
-    matches = [F.when(element.rlike(r["pattern"]), F.lit(r["role"])) for r in sorted(rows, key=lambda r: r["role"])]
+    rules = checked_rules(role_catalog(role_rules), len(ROLE_COLUMNS)) or []
+    matches = [F.when(element.rlike(r["pattern"]), F.lit(r["name"])) for r in sorted(rules, key=lambda r: r["name"])]
     if not matches:
         return F.array().cast("array<string>")
     return F.array_compact(F.array(*matches))

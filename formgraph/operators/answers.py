@@ -9,12 +9,10 @@ row per answer key and cannot skew the join behind it.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formgraph.config import FORM_ID, MAX_BROADCAST_SIDS
+from formgraph.config import FORM_ID, MAX_BROADCAST_SIDS, MAX_COLUMNS
 from formgraph.functions.columns import answer_key, epoch_to_timestamp
 from formgraph.functions.rules import is_small
 
@@ -59,9 +57,10 @@ def distinct_answer_keys(attributes: DataFrame) -> DataFrame:
     )
 
 
-def answer_key_list(attributes: DataFrame) -> list[str]:
-    """Sorted list of the form's answer keys, the columns of the wide view; the form's definition sets its length."""
-    return sorted(r["element"] for r in attributes.where(F.col("element").isNotNull()).select("element").distinct().collect())
+def answer_keys(attributes: DataFrame) -> DataFrame:
+    """One row with the sorted ``keys`` of the form, the columns of the wide view; the form's definition sets their number."""
+    keys = attributes.where(F.col("element").isNotNull()).select("element").distinct()
+    return keys.agg(F.array_sort(F.collect_list("element")).alias("keys"))
 
 
 def latest_values(attributes: DataFrame) -> DataFrame:
@@ -130,23 +129,27 @@ def _cell_maps(rows: DataFrame) -> DataFrame:
     )
 
 
-def dense_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Long form of the wide view: every submission times every answer key.
+def dense_cells(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Long form of the wide view: every submission times every answer key of ``answer_keys``.
 
     A key the submission lacks, or holds only nulls for, gives ``''``.
     """
-    key_array = F.from_json(F.lit(json.dumps(keys)), "array<string>")
-    return _cell_maps(rows).select(
+    return _cell_maps(rows).crossJoin(F.broadcast(keys)).select(  # one row of keys
         "sid",
         "changed_date",
         F.inline(F.transform(
-            key_array, lambda k: F.struct(k.alias("element"), F.coalesce(F.col("cell_map")[k], F.lit("")).alias("value"))
+            "keys", lambda k: F.struct(k.alias("element"), F.coalesce(F.col("cell_map")[k], F.lit("")).alias("value"))
         )),
     )
 
 
-def wide_submissions(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The original extract: one row per submission, one text column per key, by sid."""
-    maps = _cell_maps(rows)
+def wide_submissions(rows: DataFrame, keys: DataFrame, most: int = MAX_COLUMNS) -> DataFrame:
+    """The original extract: one row per submission, one text column per key, by sid.
+
+    A form with more than ``most`` keys needs the long form, ``dense_cells``.
+    """
+    if (count := keys.select(F.size("keys")).first()[0]) > most:
+        raise ValueError(f"{count} answer keys are too many for columns")
+    maps, keys = _cell_maps(rows), keys.first()["keys"]
     columns = [F.coalesce(F.col("cell_map")[F.lit(k)], F.lit("")).alias(k) for k in keys]
     return maps.select("changed_date", "sid", *columns).orderBy("sid")

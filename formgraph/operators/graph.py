@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EDGE_TYPE = "struct<src:int,dst:int,branch:string>"
@@ -159,14 +159,17 @@ def step_node_ids(steps: DataFrame) -> DataFrame:
     )
 
 
-def children_by_parent(steps: DataFrame) -> DataFrame:
-    """Steps grouped by the position they follow, in position order."""
-    return steps.groupBy("sid", "follows").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "step_type"))).alias("children")
-    )
+def children_by_parent(rows: DataFrame) -> DataFrame:
+    """Steps of each submission row grouped by the position they follow, in position order."""
+    parents = F.array_distinct(F.transform("steps", lambda s: s["follows"]))
+    return rows.select("sid", F.inline(F.transform(parents, lambda parent: F.struct(
+        parent.alias("follows"),
+        F.transform(F.filter("steps", lambda s: s["follows"] == parent), lambda s: F.struct(s["pos"], s["step_type"])).alias("children"),
+    ))))
 
 
-def edge_visit_order(steps: DataFrame) -> DataFrame:
-    """Steps ranked by numeric predecessor, then position, within a submission."""
-    w = Window.partitionBy("sid").orderBy("follows", "pos")
-    return steps.select("sid", F.row_number().over(w).cast("int").alias("visit_order"), "follows", "pos")
+def edge_visit_order(rows: DataFrame) -> DataFrame:
+    """Steps of each submission row ranked by numeric predecessor, then position."""
+    order = F.array_sort(F.transform("steps", lambda s: F.struct(s["follows"], s["pos"])))
+    return rows.select("sid", F.posexplode(order).alias("at", "step")).select(
+        "sid", (F.col("at") + 1).alias("visit_order"), "step.follows", "step.pos")

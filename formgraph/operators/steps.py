@@ -18,9 +18,9 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formgraph.config import FIRST_FOLLOWS_KEY, METADATA_KEYS, ROLE_COLUMNS
+from formgraph.config import FIRST_FOLLOWS_KEY, MAX_BROADCAST_RULES, METADATA_KEYS, ROLE_COLUMNS
 from formgraph.functions.columns import blank_to_zero, empty_to_null, parse_step_number, slot_number
-from formgraph.functions.rules import role_matcher
+from formgraph.functions.rules import checked_rules, role_matcher, type_catalog
 
 
 def _cell_value(key: str) -> Column:
@@ -70,10 +70,17 @@ def with_classified(rows: DataFrame, role_rules: DataFrame) -> DataFrame:
     return rows.withColumn("classified", F.flatten(F.transform("prepared", tag)))
 
 
-def _type_lookup(type_rules: DataFrame) -> Column:
-    """The validated type rules inlined as ``map<step_type, struct<kind, branch>>``."""
-    rules = {r["step_type"]: {"kind": r["kind"], "branch": r["branch"]} for r in type_rules.select("step_type", "kind", "branch").collect()}
-    return F.from_json(F.lit(json.dumps(rules)), "map<string,struct<kind:string,branch:string>>")
+def _with_types(rows: DataFrame, type_rules: DataFrame) -> tuple[DataFrame, Column]:
+    """``rows`` and a ``map<step_type, struct<kind, branch>>`` of the checked rules, or of those that the row's steps use."""
+    catalog = type_catalog(type_rules)
+    rules = checked_rules(catalog, MAX_BROADCAST_RULES)
+    if rules is not None:
+        kinds = {r["name"]: {"kind": r["kind"], "branch": r["branch"]} for r in rules}
+        return rows, F.from_json(F.lit(json.dumps(kinds)), "map<string,struct<kind:string,branch:string>>")
+    used = F.transform(F.filter("classified", lambda c: c["role"] == "element_type"), lambda c: c["value"])
+    found = rows.select("sid", F.explode(F.array_distinct(used)).alias("name")).join(catalog, "name").groupBy("sid").agg(
+        F.map_from_entries(F.collect_list(F.struct("name", F.struct("kind", "branch")))).alias("types"))
+    return rows.join(found, "sid", "left"), F.col("types")
 
 
 def with_steps(rows: DataFrame, type_rules: DataFrame) -> DataFrame:
@@ -84,31 +91,34 @@ def with_steps(rows: DataFrame, type_rules: DataFrame) -> DataFrame:
     Role values are the greatest if a slot holds one role twice. Unknown types
     keep null kind and branch, so the verdict can reject them.
     """
-    types = _type_lookup(type_rules)
+    columns = rows.columns
+    rows, types = _with_types(rows, type_rules)
     classified = F.col("classified")
 
-    def role_value(slot: Column, role: str) -> Column:
-        return F.array_max(F.transform(
-            F.filter(classified, lambda c: c["slot"].eqNullSafe(slot) & (c["role"] == F.lit(role))),
-            lambda c: c["value"],
-        ))
+    def role_value(mine: Column, role: str) -> Column:
+        return F.array_max(F.transform(F.filter(mine, lambda c: c["role"] == F.lit(role)), lambda c: c["value"]))
+
+    def values(slot: Column) -> Column:
+        """The slot's role values. A value computed here is named, so that the record can use it several times."""
+        mine = F.transform(F.array(F.filter(classified, lambda c: c["slot"].eqNullSafe(slot))), lambda mine: F.struct(
+            slot.alias("slot"), *[role_value(mine, role).alias(column) for role, column in ROLE_COLUMNS.items()]))
+        return F.get(mine, F.lit(0))
 
-    def record(slot: Column, i: Column) -> Column:
-        values = {column: role_value(slot, role) for role, column in ROLE_COLUMNS.items()}
-        kind = F.when(values["step_type"].isNotNull(), types[values["step_type"]])
+    def record(v: Column, i: Column) -> Column:
+        kind = F.when(v["step_type"].isNotNull(), types[v["step_type"]])
         return F.struct(
-            F.when(slot.isNotNull(), i + 1).cast("int").alias("pos"),
-            slot.alias("slot"),
-            values["step_type"].alias("step_type"),
-            values["follows_text"].alias("follows_text"),
-            parse_step_number(values["follows_text"]).alias("follows"),
-            values["label"].alias("label"),
+            F.when(v["slot"].isNotNull(), i + 1).cast("int").alias("pos"),
+            v["slot"].alias("slot"),
+            v["step_type"].alias("step_type"),
+            v["follows_text"].alias("follows_text"),
+            parse_step_number(v["follows_text"]).alias("follows"),
+            v["label"].alias("label"),
             kind["kind"].alias("kind"),
             kind["branch"].alias("branch"),
         )
 
     slots = F.array_sort(F.array_distinct(F.transform(classified, lambda c: c["slot"])))
-    return rows.withColumn("steps", F.transform(slots, record))
+    return rows.withColumn("steps", F.transform(F.transform(slots, values), record)).select(*columns, "steps")
 
 
 def with_role_lists(rows: DataFrame) -> DataFrame:

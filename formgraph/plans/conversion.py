@@ -4,7 +4,8 @@
 table (cells, steps, verdicts, graphs) is available to the jobs and reports
 and is computed from the same plan. The per-submission rows are written to a
 new folder of the shared storage and read back, because the rejects, the graph
-tables and the results all read them.
+tables and the results all read them. Reports that share a conversion share
+these rows; used in a ``with`` statement, it removes them at the end.
 """
 
 from __future__ import annotations
@@ -16,13 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formgraph import config
-from formgraph.functions.rules import require_valid_rules
 from formgraph.operators import answers as A
 from formgraph.operators import diagrams as D
 from formgraph.operators import graph as G
 from formgraph.operators import steps as S
 from formgraph.operators import submissions as U
-from formgraph.session import run_dir
+from formgraph.session import remove_dir, run_dir
 from formgraph.sources.tables import FormTables
 
 
@@ -45,6 +45,7 @@ class Conversion:
         self.base_dir = base_dir
         self.form_id = form_id
         self.marker_parent = marker_parent
+        self._folder: str | None = None
 
     # -- per-submission rows ----------------------------------------------------
     @cached_property
@@ -62,17 +63,27 @@ class Conversion:
 
     @cached_property
     def _classified_rows(self) -> DataFrame:
-        require_valid_rules(self.tables.role_rules, self.tables.type_rules)
         return S.with_classified(S.with_prepared(S.with_metadata(self.cells)), self.tables.role_rules)
 
     @cached_property
     def submissions(self) -> DataFrame:
-        """Cells, metadata, step fields, steps and verdict of every submission."""
+        """Metadata, steps and verdict of every submission."""
         rows = S.with_steps(self._classified_rows, self.tables.type_rules)
         rows = U.with_verdict(U.with_positions(rows), self.marker_parent)
-        path = run_dir(rows.sparkSession, "conversion")
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        rows = rows.drop("cells", "prepared", "classified")
+        self._folder = run_dir(rows.sparkSession, "conversion")
+        rows.write.parquet(self._folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._folder)
+
+    def __enter__(self) -> "Conversion":
+        return self
+
+    def __exit__(self, *_) -> None:
+        """Remove the written rows; what was read from this conversion can't be read again."""
+        if self._folder:
+            remove_dir(self.tables.answers.sparkSession, self._folder)
+            self._folder = None
+            del self.submissions
 
     @property
     def metadata(self) -> DataFrame:

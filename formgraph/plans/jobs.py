@@ -35,11 +35,20 @@ AS_OF = config.DEFAULT_AS_OF
 BASE_DIR = config.DEFAULT_BASE_DIR
 
 
-def _recent(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
-            lookback: dt.timedelta = config.DEFAULT_LOOKBACK, **kw) -> Conversion:
+def open_recent(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
+                lookback: dt.timedelta = config.DEFAULT_LOOKBACK, **kw) -> Conversion:
+    """The conversion of the recently changed submissions, for several reports.
+
+    Reports on recent submissions take it in place of the folder and then share
+    its rows: ``with open_recent(spark, folder) as recent: graph_edges(spark, recent)``.
+    """
     return Conversion(T.FormTables.load(spark, tables_dir), cutoff=config.cutoff_epoch(as_of, lookback), as_of=as_of, **kw)
 
 
+def _recent(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF, **kw) -> Conversion:
+    return tables if isinstance(tables, Conversion) else open_recent(spark, tables, as_of, **kw)
+
+
 def _history(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, **kw) -> Conversion:
     return Conversion(T.FormTables.load(spark, tables_dir), cutoff=None, as_of=as_of, **kw)
 
@@ -67,99 +76,99 @@ def answers_with_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.answers_with_headers(T.read_answers(spark, tables_dir), T.read_headers(spark, tables_dir))
 
 
-def recent_submission_cells(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def recent_submission_cells(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
     """One cell per recent submission and per answer key of the form."""
-    conv = _recent(spark, tables_dir, as_of)
-    keys = A.answer_key_list(A.workflow_form_answers(conv.tables.answers))
+    conv = _recent(spark, tables, as_of)
+    keys = A.answer_keys(A.workflow_form_answers(conv.tables.answers))
     return A.dense_cells(conv.cells, keys).select("sid", "changed_date", "element", "value")
 
 
-def fetch_recent_submissions(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def fetch_recent_submissions(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The wide extract: one row per recent submission, one column per key, by sid."""
-    conv = _recent(spark, tables_dir, as_of)
-    keys = A.answer_key_list(A.workflow_form_answers(conv.tables.answers))
+    conv = _recent(spark, tables, as_of)
+    keys = A.answer_keys(A.workflow_form_answers(conv.tables.answers))
     return A.wide_submissions(conv.cells, keys)
 
 
-def submission_metadata(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def submission_metadata(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The single-value fields of each recent submission."""
-    return _recent(spark, tables_dir, as_of).metadata.select(
+    return _recent(spark, tables, as_of).metadata.select(
         "sid", "changed_date", "workflow_name", "submit_as", "your_role", "final_element", "implemented")
 
 
-def prepared_recent_cells(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def prepared_recent_cells(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Recent cells with the first predecessor forced to 0 and empty answers dropped."""
-    return _recent(spark, tables_dir, as_of).prepared
+    return _recent(spark, tables, as_of).prepared
 
 
-def classified_step_fields(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def classified_step_fields(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Step fields of recent submissions tagged with their role."""
-    return _recent(spark, tables_dir, as_of).classified
+    return _recent(spark, tables, as_of).classified
 
 
-def role_lists(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def role_lists(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per recent submission and role, the step values ordered by slot."""
-    return _recent(spark, tables_dir, as_of).role_lists
+    return _recent(spark, tables, as_of).role_lists
 
 
-def step_records(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def step_records(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Typed, numbered step records of every recent submission."""
-    return _recent(spark, tables_dir, as_of).steps
+    return _recent(spark, tables, as_of).steps
 
 
 # -- verdicts and graphs -------------------------------------------------------
 
-def dangling_step_references(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def dangling_step_references(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Steps of recent submissions whose predecessor names no existing position."""
     from formgraph.operators.submissions import dangling_references
 
-    return dangling_references(_recent(spark, tables_dir, as_of).submissions)
+    return dangling_references(_recent(spark, tables, as_of).submissions)
 
 
-def rejected_submissions(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
+def rejected_submissions(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF,
                          quarantine_dir: str | None = None) -> DataFrame:
     """Recent submissions that cannot be converted, with the first reason."""
-    rejects = _recent(spark, tables_dir, as_of).rejects
+    rejects = _recent(spark, tables, as_of).rejects
     target = quarantine_dir or run_dir(spark, "quarantine")
     append_table(rejects.withColumn("as_of", F.lit(config.path_stamp(as_of))), target)
     return spark.read.parquet(target).where(F.col("as_of") == config.path_stamp(as_of)).select("sid", "reason")
 
 
-def graph_nodes(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return _recent(spark, tables_dir, as_of).nodes()
+def graph_nodes(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return _recent(spark, tables, as_of).nodes()
 
 
-def graph_edges(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return _recent(spark, tables_dir, as_of).edges()
+def graph_edges(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return _recent(spark, tables, as_of).edges()
 
 
-def reachable_nodes(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return _recent(spark, tables_dir, as_of).reachable()
+def reachable_nodes(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return _recent(spark, tables, as_of).reachable()
 
 
-def step_node_ids(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return G.step_node_ids(_recent(spark, tables_dir, as_of).accepted_steps)
+def step_node_ids(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return G.step_node_ids(_recent(spark, tables, as_of).accepted_steps)
 
 
-def children_by_parent(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return G.children_by_parent(_recent(spark, tables_dir, as_of).accepted_steps)
+def children_by_parent(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return G.children_by_parent(_recent(spark, tables, as_of).accepted)
 
 
-def edge_visit_order(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return G.edge_visit_order(_recent(spark, tables_dir, as_of).accepted_steps)
+def edge_visit_order(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return G.edge_visit_order(_recent(spark, tables, as_of).accepted)
 
 
-def flowchart_text(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return _recent(spark, tables_dir, as_of).flowchart_text()
+def flowchart_text(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return _recent(spark, tables, as_of).flowchart_text()
 
 
-def diagram_svg(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return _recent(spark, tables_dir, as_of).diagram_svg()
+def diagram_svg(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return _recent(spark, tables, as_of).diagram_svg()
 
 
-def result_records(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, base_dir: str = BASE_DIR) -> DataFrame:
+def result_records(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF, base_dir: str = BASE_DIR) -> DataFrame:
     """Result rows of the accepted recent submissions."""
-    return _recent(spark, tables_dir, as_of, base_dir=base_dir).result_records()
+    return _recent(spark, tables, as_of, base_dir=base_dir).result_records()
 
 
 # -- result table jobs ----------------------------------------------------------
@@ -219,12 +228,12 @@ def ensure_results_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ensure_parquet_table(spark, T.table_path(tables_dir, "flowchart_results"))
 
 
-def export_diagram_files(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
+def export_diagram_files(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF,
                          base_dir: str = BASE_DIR) -> DataFrame:
     """Write one image per converted recent submission and return the manifest."""
     work = run_dir(spark, "export")
     rows_path = f"{work}/rows"
-    _recent(spark, tables_dir, as_of, base_dir=base_dir).result_records().write.parquet(rows_path)
+    _recent(spark, tables, as_of, base_dir=base_dir).result_records().write.parquet(rows_path)
     return export_diagrams(spark, spark.read.parquet(rows_path), f"{work}/storage")
 
 
@@ -325,8 +334,8 @@ def audit_results_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.audit_results_table(T.read_results(spark, tables_dir))
 
 
-def check_result_candidates(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return Q.check_result_candidates(_recent(spark, tables_dir, as_of).metadata)
+def check_result_candidates(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return Q.check_result_candidates(_recent(spark, tables, as_of).metadata)
 
 
 def decode_diagram_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,10 +368,10 @@ def conversion_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("changed") - F.unix_seconds("changed_date")).alias("behind_seconds"))
 
 
-def submission_status(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
+def submission_status(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF,
                       form_id: str = config.FORM_ID) -> DataFrame:
     """The fate of every workflow submission in the answers or the headers."""
-    conv = _recent(spark, tables_dir, as_of)
+    conv = _recent(spark, tables, as_of)
     cutoff = config.cutoff_epoch(as_of)
     answered = conv.tables.answers.where(F.col("webform_id") == form_id).select("sid").distinct() \
         .withColumn("has_answers", F.lit(True))
@@ -404,44 +413,44 @@ def step_type_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- graph reports ----------------------------------------------------------------
 
-def submission_graph_stats(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return GA.graph_stats(_recent(spark, tables_dir, as_of).graph)
+def submission_graph_stats(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return GA.graph_stats(_recent(spark, tables, as_of).graph)
 
 
-def unreachable_nodes(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return GA.unreachable_nodes(_recent(spark, tables_dir, as_of).graph)
+def unreachable_nodes(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return GA.unreachable_nodes(_recent(spark, tables, as_of).graph)
 
 
-def step_cycles(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return GA.step_cycles(_recent(spark, tables_dir, as_of).graph)
+def step_cycles(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return GA.step_cycles(_recent(spark, tables, as_of).graph)
 
 
-def open_leaves(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return GA.open_leaves(_recent(spark, tables_dir, as_of).graph)
+def open_leaves(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return GA.open_leaves(_recent(spark, tables, as_of).graph)
 
 
-def workflow_components(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return GA.components(_recent(spark, tables_dir, as_of).graph)
+def workflow_components(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return GA.components(_recent(spark, tables, as_of).graph)
 
 
-def longest_workflow_paths(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return GA.longest_paths(_recent(spark, tables_dir, as_of).graph)
+def longest_workflow_paths(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return GA.longest_paths(_recent(spark, tables, as_of).graph)
 
 
-def step_type_transitions(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return GA.step_type_transitions(_recent(spark, tables_dir, as_of).graph)
+def step_type_transitions(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return GA.step_type_transitions(_recent(spark, tables, as_of).graph)
 
 
-def conditions_missing_branch(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return GA.conditions_missing_branch(_recent(spark, tables_dir, as_of).graph)
+def conditions_missing_branch(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return GA.conditions_missing_branch(_recent(spark, tables, as_of).graph)
 
 
-def identical_workflow_groups(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return GA.identical_workflow_groups(_recent(spark, tables_dir, as_of).flowchart_text())
+def identical_workflow_groups(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return GA.identical_workflow_groups(_recent(spark, tables, as_of).flowchart_text())
 
 
-def label_term_counts(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return GA.label_terms(_recent(spark, tables_dir, as_of).graph)
+def label_term_counts(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return GA.label_terms(_recent(spark, tables, as_of).graph)
 
 
 def submitter_design_counts(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -449,14 +458,14 @@ def submitter_design_counts(spark: SparkSession, tables_dir: str, as_of: dt.date
     return GA.submitter_design_counts(_history(spark, tables_dir, as_of).graph, D.flowchart_text_expr())
 
 
-def role_implementation_rates(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return GA.role_implementation_rates(_recent(spark, tables_dir, as_of).result_records())
+def role_implementation_rates(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return GA.role_implementation_rates(_recent(spark, tables, as_of).result_records())
 
 
-def graph_size_quantiles(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
+def graph_size_quantiles(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF,
                          quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate quantiles of steps and links per accepted recent graph."""
-    stats = GA.graph_stats(_recent(spark, tables_dir, as_of).graph)
+    stats = GA.graph_stats(_recent(spark, tables, as_of).graph)
     qs = F.array(*[F.lit(q) for q in quantiles])
     agg = stats.agg(
         F.percentile_approx("n_positions", qs, 10000).alias("p"),
@@ -524,12 +533,12 @@ def rolling_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- similarity and learned views -------------------------------------------------
 
-def similar_workflow_pairs(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
+def similar_workflow_pairs(spark: SparkSession, tables: str | Conversion, as_of: dt.datetime = AS_OF,
                            threshold: float = 0.7) -> DataFrame:
     """Near-duplicate designs among accepted recent submissions (MinHash banding)."""
     from formgraph.operators.similarity import similar_pairs
 
-    return similar_pairs(GA.node_signatures(_recent(spark, tables_dir, as_of).graph), threshold)
+    return similar_pairs(GA.node_signatures(_recent(spark, tables, as_of).graph), threshold)
 
 
 def implemented_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

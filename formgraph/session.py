@@ -54,3 +54,21 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/formgraph/{name}/{uuid.uuid4().hex}"
+
+
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``run_dir`` has named in this run."""
+    found = _path(spark, path)
+    found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(found, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark would write it to, for code in tasks that opens files by itself."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
+    default = files.getDefaultUri(spark.sparkContext._jsc.hadoopConfiguration())
+    found = _path(spark, path)
+    return path if found.toUri().getScheme() else found.makeQualified(default, _path(spark, "/")).toString()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formgraph import schemas
 
+Table = DataFrame | Callable[[], DataFrame]
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -109,24 +111,46 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     return reader.load()
 
 
-@dataclass(frozen=True)
 class FormTables:
-    """The inputs of the conversion, read lazily from one folder."""
+    """The inputs of the conversion. A table given as a function is opened on first use, so a job needs only those it reads."""
 
-    answers: DataFrame
-    headers: DataFrame
-    role_rules: DataFrame
-    type_rules: DataFrame
+    def __init__(self, answers: Table, headers: Table, role_rules: Table, type_rules: Table):
+        self._tables = {"answers": answers, "headers": headers, "role_rules": role_rules, "type_rules": type_rules}
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "FormTables":
         return cls(
-            answers=read_answers(spark, tables_dir),
-            headers=read_headers(spark, tables_dir),
-            role_rules=read_role_rules(spark, tables_dir),
-            type_rules=read_type_rules(spark, tables_dir),
+            answers=lambda: read_answers(spark, tables_dir),
+            headers=lambda: read_headers(spark, tables_dir),
+            role_rules=lambda: read_role_rules(spark, tables_dir),
+            type_rules=lambda: read_type_rules(spark, tables_dir),
         )
 
-    def with_rules(self, role_rules: DataFrame, type_rules: DataFrame) -> "FormTables":
+    def _open(self, name: str) -> DataFrame:
+        if callable(self._tables[name]):
+            self._tables[name] = self._tables[name]()
+        return self._tables[name]
+
+    @property
+    def answers(self) -> DataFrame:
+        return self._open("answers")
+
+    @property
+    def headers(self) -> DataFrame:
+        return self._open("headers")
+
+    @property
+    def role_rules(self) -> DataFrame:
+        return self._open("role_rules")
+
+    @property
+    def type_rules(self) -> DataFrame:
+        return self._open("type_rules")
+
+    def replaced(self, **tables: Table) -> "FormTables":
+        """The same inputs but for the named ``tables``."""
+        return FormTables(**self._tables | tables)
+
+    def with_rules(self, role_rules: Table, type_rules: Table) -> "FormTables":
         """The same inputs with other rule tables, e.g. read from JSON rule files."""
-        return replace(self, role_rules=role_rules, type_rules=type_rules)
+        return self.replaced(role_rules=role_rules, type_rules=type_rules)

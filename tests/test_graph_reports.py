@@ -53,7 +53,7 @@ def test_transitions_count_links_and_submissions(conversion):
 
 
 def test_children_by_parent(conversion):
-    found = {r.follows: [tuple(c) for c in r.children] for r in G.children_by_parent(conversion.accepted_steps.where("sid = 102")).collect()}
+    found = {r.follows: [tuple(c) for c in r.children] for r in G.children_by_parent(conversion.accepted.where("sid = 102")).collect()}
     # The first step's own number is ignored: it follows the start.
     assert found == {0: [(1, "operation")], 1: [(2, "para"), (3, "para")], 2: [(4, "io")]}
 
