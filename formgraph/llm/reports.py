@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formgraph.llm import bpe, chat, contamination, lines, nearest, personal_data, quality, repeats, resampling, simhash, substrings, warc
+from formgraph.llm.tables import written
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,9 +58,16 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive all pages and read the archives back: kind, payload and reference of each record."""
-    records = warc.write_archive(read(spark, tables_dir, "pages")).records()
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    """Archive all pages and read the archives back: kind, payload and reference of each record.
+
+    A revisit's payload is that of the record it refers to, as read.
+    """
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = written(warc.write_archive(read(spark, tables_dir, "pages")).records().select(*columns), "archived-pages")
+    stored = records.where("record_type = 'response'")
+    payloads = stored.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(payloads, "refers_to")
+    return stored.unionByName(revisits)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ import gzip
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
-from formgraph.llm import warc
+from formgraph.llm import reports, warc
 
 LONG = "<p>made-up page é</p>" * 80
 PAGES = [(1, "http://www.Example.com:80/a?b=1#c", LONG), (2, "https://example.com/", LONG), (3, None, None), (4, "x\r\ny \"q\" \\", "short"),
@@ -14,8 +15,8 @@ PAGES = [(1, "http://www.Example.com:80/a?b=1#c", LONG), (2, "https://example.co
 
 @pytest.fixture(scope="module")
 def archive(spark):
-    pages = spark.createDataFrame(PAGES, "page_id bigint, url string, html string").selectExpr("*", "0 digest", "1 refers_to")
-    return warc.write_archive(pages.drop("refers_to").repartition(3))
+    pages = spark.createDataFrame(PAGES, "page_id bigint, url string, html string").selectExpr("*", "0 digest", "1 refers_to", "2 bytes")
+    return warc.write_archive(pages.repartition(3))
 
 
 def test_round_trip(archive):
@@ -34,6 +35,30 @@ def test_find(archive, monkeypatch):
     assert sorted(r.page_id for r in found.collect()) == [2, 5, 6]
 
 
+def test_find_reads_only_blocks_with_its_keys(archive):
+    key = warc.url_key("http://example.com/a")
+    away = (archive.blocks["first"] > key) | (archive.blocks["last"] < key)
+    assert archive.blocks.where(away).count() > 0
+    spoilt = archive.blocks.withColumn("lines", F.when(away, F.lit(b"no block")).otherwise(F.col("lines")))
+    assert sorted(r.page_id for r in warc.Archive(archive.folder, spoilt).find(["http://example.com/a"]).collect()) == [5, 6]
+
+
+def test_damaged_record():
+    when, digest = "2025-06-01T00:00:00Z", hashlib.sha1(b"made up").hexdigest()
+    raw = warc.record(1, "http://example.com", b"made up", digest, None, when)
+    assert f"WARC-Date: {when}\r\n".encode() in raw and warc.parse(raw)[-3:] == (7, digest, b"made up")
+    for damaged in (raw.replace(b"made up", b"made uq"), raw.replace(b"made up", b"made")):
+        with pytest.raises(ValueError, match="damaged"):
+            warc.parse(damaged)
+
+
+def test_report_measures_what_was_read(spark, tmp_path):
+    spark.createDataFrame(PAGES, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {r.page_id: tuple(r)[1:] for r in reports.archived_pages(spark, str(tmp_path)).collect()}
+    payloads = {p[0]: (p[2] or "").encode("utf-8") for p in PAGES}
+    assert found == {i: (len(p), hashlib.sha1(p).hexdigest(), *(("revisit", 7) if i in (1, 2) else ("response", None))) for i, p in payloads.items()}
+
+
 def test_files_are_plain_gzip(archive):
     import os
 
