@@ -123,13 +123,16 @@ def archive_writer(folder: str, date: str) -> Callable[[Iterator[pa.RecordBatch]
     return write
 
 
-def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted captures as compressed blocks of lines with their first and last key."""
-    for batch in batches:
-        for at in range(0, len(batch), BLOCK_LINES):
-            part = [*zip(*(c.to_pylist() for c in batch.slice(at, BLOCK_LINES).columns))]
-            lines = zlib.compress("\n".join(map(json.dumps, part)).encode(), 1)
-            yield arrow_rows([(part[0][0], part[-1][0], sum(c[4] for c in part), lines)], BLOCKS)
+def block_packer(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sorted captures to compressed blocks of ``size`` lines with their first and last key."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), size):
+                part = [*zip(*(c.to_pylist() for c in batch.slice(at, size).columns))]
+                lines = zlib.compress("\n".join(map(json.dumps, part)).encode(), 1)
+                yield arrow_rows([(part[0][0], part[-1][0], sum(c[4] for c in part), lines)], BLOCKS)
+
+    return pack
 
 
 def record_reader(folder: str, keys: list[str] | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -195,7 +198,8 @@ class Archive:
         return self.blocks.where(F.col("first").isin(firsts)).mapInArrow(record_reader(self.folder, keys), RECORDS)
 
 
-def write_archive(pages: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES, captured: dt.datetime | None = None) -> Archive:
+def write_archive(pages: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES, captured: dt.datetime | None = None,
+                  block_lines: int = BLOCK_LINES) -> Archive:
     """Archive ``pages`` (page_id, url, html), a record for each row.
 
     Of pages with the same payload of at least ``min_shared_bytes`` bytes the
@@ -215,7 +219,7 @@ def write_archive(pages: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES, ca
 
     folder = qualified(spark, run_dir(spark, "archives"))
     captures = written(rows.mapInArrow(archive_writer(folder, date), CAPTURES), "captures")
-    blocks = captures.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id").mapInArrow(pack_blocks, BLOCKS)
+    blocks = captures.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id").mapInArrow(block_packer(block_lines), BLOCKS)
     index = run_dir(spark, "capture-index")
     blocks.write.option("parquet.block.size", GROUP_BYTES).parquet(index)
     return Archive(folder, spark.read.schema(BLOCKS).parquet(index))

@@ -16,7 +16,7 @@ PAGES = [(1, "http://www.Example.com:80/a?b=1#c", LONG), (2, "https://example.co
 @pytest.fixture(scope="module")
 def archive(spark):
     pages = spark.createDataFrame(PAGES, "page_id bigint, url string, html string").selectExpr("*", "0 digest", "1 refers_to", "2 bytes")
-    return warc.write_archive(pages.repartition(3))
+    return warc.write_archive(pages.repartition(3), block_lines=2)
 
 
 def test_round_trip(archive):
