@@ -16,6 +16,9 @@ FORM_ID = "create_workflow"
 DEFAULT_AS_OF = dt.datetime(2025, 6, 16, 0, 3, 0, tzinfo=dt.timezone.utc)
 DEFAULT_LOOKBACK = dt.timedelta(minutes=3)
 
+#: Moment whose designs an audit asks for unless it names another (UTC).
+DEFAULT_AUDIT_MOMENT = dt.datetime(2025, 6, 16, tzinfo=dt.timezone.utc)
+
 #: Folder that diagram paths in the result table start with.
 DEFAULT_BASE_DIR = "/data/flowcharts/"
 

@@ -46,7 +46,8 @@ def flowchart_text_expr() -> Column:
             _node_name(e["dst"], end_id),
         ),
     )
-    return F.concat(F.array_join(node_lines, "\n"), F.lit("\n\n"), F.array_join(edge_lines, "\n"))
+    text = F.concat(F.array_join(node_lines, "\n"), F.lit("\n\n"), F.array_join(edge_lines, "\n"))
+    return F.rtrim(text, F.lit("\n"))  # without links there is no blank line
 
 
 def _layout(depths: Column) -> Column:

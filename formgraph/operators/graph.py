@@ -126,6 +126,41 @@ def with_graph(accepted: DataFrame) -> DataFrame:
     return accepted.withColumn("nodes", nodes_expr()).withColumn("edges", edges_expr()).withColumn("depths", depths)
 
 
+def distances(edges: Column, n_nodes: Column) -> Column:
+    """Distance of each node that node 0 reaches, for any links: ``map<node_id, depth>``.
+
+    Round ``i`` adds the nodes first reached by a path of ``i`` links.
+    """
+    def round_(found: Column, i: Column) -> Column:
+        reached = F.filter(edges, lambda e: found[e["src"]].isNotNull() & found[e["dst"]].isNull())
+        new = F.array_distinct(F.transform(reached, lambda e: F.struct(e["dst"].alias("key"), i.alias("value"))))
+        return F.map_concat(found, F.map_from_entries(new))
+
+    return F.aggregate(F.sequence(F.lit(1), F.greatest(n_nodes - 1, F.lit(1))), F.create_map(F.lit(0), F.lit(0)), round_)
+
+
+def stored_graph(designs: DataFrame) -> DataFrame:
+    """Add ``n``, ``nodes``, ``edges`` and ``depths`` to stored designs, as ``with_graph`` does to submissions.
+
+    Null entries, steps with a missing field or a position below 1, and links
+    that name no step are ignored. If a position repeats, its first step counts.
+    """
+    sound = F.filter("steps", lambda s: s.isNotNull() & (s["pos"] >= 1) & s["kind"].isNotNull() & s["label"].isNotNull())
+    positions = F.transform("sound", lambda s: s["pos"])
+    first = F.filter("sound", lambda s, i: F.array_position("positions", s["pos"]) == i + 1)
+    node = lambda node_id, kind, label: F.struct(node_id.cast("int").alias("node_id"), kind.alias("kind"), label.alias("label"))
+    known = lambda pos: (pos == 0) | F.array_contains("positions", pos)
+    links = F.transform(F.filter("links", lambda e: e.isNotNull() & known(e["src"]) & known(e["dst"])),
+                        lambda e: _edge(e["src"], F.when(e["dst"] == 0, F.col("n") + 1).otherwise(e["dst"]), e["branch"]))
+    out = designs.withColumn("sound", sound).withColumn("positions", positions)
+    out = out.withColumn("n", F.coalesce(F.array_max("positions"), F.lit(0)))
+    terminal = lambda node_id, kind: F.array(node(node_id, F.lit(kind), F.lit("Workflow")))
+    steps = F.transform(F.array_sort(F.transform(first, lambda s: F.struct(s["pos"], s["kind"], s["label"]))), lambda s: node(s["pos"], s["kind"], s["label"]))
+    out = out.withColumn("nodes", F.concat(terminal(F.lit(0), "start"), steps, terminal(F.col("n") + 1, "end")))
+    out = out.withColumn("edges", F.array_sort(F.array_distinct(links), _compare_edges))
+    return out.withColumn("depths", distances(F.col("edges"), F.size("nodes"))).drop("sound", "positions")
+
+
 def graph_nodes(graph: DataFrame) -> DataFrame:
     return graph.select("sid", F.inline("nodes"))
 

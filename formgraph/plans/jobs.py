@@ -286,6 +286,12 @@ def design_revision_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.revision_diffs(T.read_design_versions(spark, tables_dir))
 
 
+def publish_designs_as_of(spark: SparkSession, tables_dir: str, moment: dt.datetime = config.DEFAULT_AUDIT_MOMENT,
+                          target_dir: str | None = None) -> DataFrame:
+    """Redraw every archived design as it stood at ``moment`` into ``target_dir`` (a new folder if absent), apart from the current diagrams."""
+    return versions.publish(T.read_design_versions(spark, tables_dir), moment, target_dir or run_dir(spark, "designs-as-of"))
+
+
 def preview_rule_change(spark: SparkSession, tables_dir: str, proposed: DataFrame) -> DataFrame:
     """Submissions whose verdict or diagram would change if ``proposed`` replaced the type rules; stores nothing."""
     return versions.rule_change(T.FormTables.load(spark, tables_dir), proposed)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from formgraph import schemas
 from formgraph.functions.rules import InvalidRulesError
+from formgraph.operators.diagrams import flowchart_text_expr
 from formgraph.plans import jobs, versions
 from formgraph.plans.batch import repair_results
 from formgraph.plans.conversion import Conversion
@@ -146,3 +147,31 @@ def test_repair_of_stored_results(spark, sf0001):
     repaired = jobs.repair_stored_results(spark, sf0001)
     assert repaired.groupBy("saved_path").count().where("count > 1").isEmpty()
     assert repaired.join(jobs.recent_headers(spark, sf0001, lookback=dt.timedelta(days=30_000)), "sid", "left_anti").isEmpty()
+
+
+def test_designs_as_of_a_moment(spark, tmp_path):
+    """Made-up versions with everything that can be wrong in an archive."""
+    day = lambda n: dt.datetime(2025, 6, n)
+    step = lambda pos, label="s", kind="operation": (pos, kind, label)
+    rows = [
+        (1, 1, day(1), [step(2, "B"), None, step(1, "A"), step(2, "again"), step(0), (3, None, "x"), (4, "condition", None)],
+         [(1, 2, "yes"), (0, 1, None), (0, 1, None), (2, 0, None), None, (1, 3, None), (None, 1, None), (2, 1, None)]),
+        (2, 1, day(9), [step(1)], []),  # later than the moment
+        (5, 2, day(3), [step(1, "old")], [(0, 1, None)]), (4, 2, day(4), [step(1, "older id")], [(0, 1, None)]), (6, 2, day(4), [step(7, "new\nline")], [(0, 7, None)]),
+        (7, 3, day(5), [], []), (8, 4, day(6), [step(1)], [(0, 1, None)])]
+    versions_ = spark.createDataFrame(rows, schemas.DESIGN_VERSIONS)
+    found = {r.sid: (r.version_id, r.text) for r in versions.publish(versions_, day(5).replace(tzinfo=dt.timezone.utc), f"{tmp_path}/audit").collect()}
+    assert found == {
+        1: (1, "st=>start: Workflow\nn1=>operation: A\nn2=>operation: B\ne=>end: Workflow\n\nst->n1\nn1(yes)->n2\nn2->n1\nn2->e"),
+        2: (6, "st=>start: Workflow\nn7=>operation: new line\n\nst->n7"), 3: (7, "st=>start: Workflow")}
+    assert {p.name for p in (tmp_path / "audit").iterdir() if p.suffix == ".svg"} == {f"design_{s}_version_{v}.svg" for s, (v, _) in found.items()}
+    assert "new line" in (tmp_path / "audit/design_2_version_6.svg").read_text()
+
+
+def test_current_designs_redrawn_from_the_archive(spark, tmp_path):
+    """The archive of a conversion gives the diagrams that the conversion gives."""
+    conversion = Conversion(S.tables(spark, S.shape_answers(range(8)), S.headers_for(range(100, 108))))
+    archive = versions.archive(conversion, f"{tmp_path}/versions", f"{tmp_path}/rejects")
+    redrawn = versions.designs_as_of(archive, dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc))
+    text = lambda graph: {r.sid: r.text for r in graph.select("sid", flowchart_text_expr().alias("text")).collect()}
+    assert text(redrawn) == text(conversion.graph)
