@@ -19,6 +19,9 @@ DEFAULT_LOOKBACK = dt.timedelta(minutes=3)
 #: Moment whose designs an audit asks for unless it names another (UTC).
 DEFAULT_AUDIT_MOMENT = dt.datetime(2025, 6, 16, tzinfo=dt.timezone.utc)
 
+#: Searches over step labels that the search job answers unless it is given others.
+EXAMPLE_SEARCHES = ("approve invoice", "PRÜFE Rechnung", "stock level shipment")
+
 #: Folder that diagram paths in the result table start with.
 DEFAULT_BASE_DIR = "/data/flowcharts/"
 

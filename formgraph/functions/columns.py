@@ -100,6 +100,11 @@ def base64_ascii(binary: str | Column) -> Column:
     return F.regexp_replace(F.base64(col_(binary)), r"[\r\n]", "")
 
 
+def words(c: str | Column) -> Column:
+    """Runs of letters, marks and decimal digits, in lower case."""
+    return F.transform(F.regexp_extract_all(col_(c), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)), F.lower)
+
+
 def trim_unicode(c: str | Column) -> Column:
     """Trim Unicode white space at both ends."""
     return F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")

@@ -21,7 +21,7 @@ from formgraph.operators import diagrams as D
 from formgraph.operators import graph as G
 from formgraph.operators import graph_analysis as GA
 from formgraph.operators import quality as Q
-from formgraph.plans import batch, versions
+from formgraph.plans import batch, search, versions
 from formgraph.plans.conversion import Conversion
 from formgraph.session import run_dir
 from formgraph.sources import tables as T
@@ -292,6 +292,17 @@ def publish_designs_as_of(spark: SparkSession, tables_dir: str, moment: dt.datet
     return versions.publish(T.read_design_versions(spark, tables_dir), moment, target_dir or run_dir(spark, "designs-as-of"))
 
 
+def search_designs(spark: SparkSession, tables_dir: str, searches: tuple[str, ...] = config.EXAMPLE_SEARCHES,
+                   index_dir: str | None = None) -> DataFrame:
+    """The ten best archived designs for each of some searches over step labels.
+
+    The index stays in ``index_dir`` and is brought up to date first; without a
+    folder a new one is built.
+    """
+    index = search.update_index(T.read_design_versions(spark, tables_dir), index_dir or run_dir(spark, "design-index"))
+    return search.search(index.read(), list(searches))
+
+
 def preview_rule_change(spark: SparkSession, tables_dir: str, proposed: DataFrame) -> DataFrame:
     """Submissions whose verdict or diagram would change if ``proposed`` replaced the type rules; stores nothing."""
     return versions.rule_change(T.FormTables.load(spark, tables_dir), proposed)
