@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Pieces whose ids a Python worker remembers (about 250 bytes each), and characters that it encodes at once.
 REMEMBERED_PIECES = 250_000
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 4_000_000
 
 #: Stands in for characters that the split pattern must take for neither letter nor number.
 NO_CHARACTER = "\uffff"
@@ -244,7 +244,8 @@ def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colu
     def packed_ids(texts: pa.Array) -> pa.Array:
         return pa.array(tokenizer(rank_file, pattern, unknown).encode(t.as_py() or "" for t in texts), pa.binary())
 
-    return packed_ids(text)
+    # Spark would encode a text again for every use of its ids, if it took the function for one that may be repeated.
+    return packed_ids.asNondeterministic()(text)
 
 
 def decode(packed: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
