@@ -89,8 +89,9 @@ class Tokenizer:
     """Encoder and decoder of one vocabulary. It numbers the pieces it meets and keeps the packed ids of each."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, unknown: str = ""):
-        self.numbers: dict[str, int] = defaultdict(count().__next__)
-        self.packed: list[bytes] = []
+        self.numbers: dict[str, int]
+        self.packed: list[bytes]
+        self.forget()
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
         self.pattern = regex.compile(pattern)
         self.unknown = frozenset(unknown)
@@ -194,7 +195,7 @@ class Tokenizer:
     def encode_together(self, texts: list[str]) -> Iterator[bytes]:
         """Packed ids of each text; the new pieces of all texts are merged together."""
         if len(self.packed) > REMEMBERED_PIECES:
-            self.numbers, self.packed = defaultdict(count().__next__), []
+            self.forget()
         number = self.numbers.__getitem__
         numbered = [np.fromiter(map(number, self.pieces(text)), np.int32) for text in texts]
         new = [piece.encode("utf-8") for piece in islice(self.numbers, len(self.packed), None)]
@@ -203,6 +204,10 @@ class Tokenizer:
         self.packed += [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in whole]
         return (b"".join(map(self.packed.__getitem__, pieces.tolist())) for pieces in numbered)
 
+    def forget(self) -> None:
+        """Drop the pieces met so far."""
+        self.numbers, self.packed = defaultdict(count().__next__), []
+
     def decode(self, packed: bytes) -> bytes:
         ids = np.frombuffer(packed, "<u4")
         sizes = self.token_sizes[ids]
@@ -241,8 +246,12 @@ def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colu
     unknown = newer_characters()
 
     @F.arrow_udf("binary")
-    def packed_ids(texts: pa.Array) -> pa.Array:
-        return pa.array(tokenizer(rank_file, pattern, unknown).encode(t.as_py() or "" for t in texts), pa.binary())
+    def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = tokenizer(rank_file, pattern, unknown)
+        for texts in batches:
+            yield pa.array(encoder.encode(t.as_py() or "" for t in texts), pa.binary())
+            pa.default_memory_pool().release_unused()
+        encoder.forget()  # Spark keeps the worker for other jobs, which need the memory
 
     # Spark would encode a text again for every use of its ids, if it took the function for one that may be repeated.
     return packed_ids.asNondeterministic()(text)
