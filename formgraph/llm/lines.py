@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formgraph.llm.tables import MAX_BROADCAST_DOCS, ascii_lower, broadcast_if_small, spare_name, written
+from formgraph.llm.tables import ascii_lower, broadcast_if_light, spare_name, written
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -99,7 +99,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
     drop, lines, kept, doc = (spare_name(docs, n) for n in ("repeated", "lines", "kept", "in_doc"))
     repeated = seen.join(frequent, "line").where(F.col("doc_id") < F.col("last_doc")).groupBy(
         F.col("doc_id").alias(doc)).agg(F.collect_list("line").alias(drop))
-    repeated = broadcast_if_small(written(repeated, "repeated-lines"), MAX_BROADCAST_DOCS)
+    repeated = broadcast_if_light(written(repeated, "repeated-lines"), drop)
     out = docs.join(repeated, docs["doc_id"] == F.col(doc), "left").withColumn(lines, text_lines(F.col("text"))).withColumn(
         kept, F.when(F.col(drop).isNull(), F.col(lines)).otherwise(F.filter(lines, lambda l: ~F.coalesce(
             F.array_contains(F.col(drop), line_key(l, min_chars)), F.lit(False)))))
