@@ -18,13 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formgraph.llm.tables import MAX_BROADCAST_DOCS, ascii_lower, broadcast_if_small, written
+from formgraph.llm.tables import MAX_BROADCAST_DOCS, ascii_lower, broadcast_if_light, broadcast_if_small, written
 
 WINDOW = 10
 GRAM = 5
 GRAMS = WINDOW - GRAM + 1
 
-#: Benchmark rows (fingerprints or windows, about 50 bytes each) that are broadcast; more are joined by shuffle.
+#: Benchmark fingerprints (about 50 bytes each) that are broadcast; more are joined by shuffle.
 MAX_BROADCAST_ROWS = 500_000
 
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -110,7 +110,7 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         windows(F.col("words"), sizes), lambda w: w["size"] == F.size("words"))))
     wanted = wanted.where(F.col("size") == WINDOW).unionByName(whole).groupBy("size", "key", "check").agg(
         F.collect_set("item_id").alias("items"))
-    wanted = broadcast_if_small(wanted, MAX_BROADCAST_ROWS)
+    wanted = broadcast_if_light(written(wanted, "benchmark-windows"), "items")
 
     near = broadcast_if_small(seen.where("found").select("doc_id").distinct(), MAX_BROADCAST_DOCS)
     close = docs.select("doc_id", "text").join(near, "doc_id", "left_semi")
