@@ -7,7 +7,7 @@ import struct
 import pytest
 import tiktoken
 
-from formgraph.llm import bpe, contamination, lines, reports, simhash
+from formgraph.llm import bpe, contamination, lines, reports, simhash, tables
 from tests.llm.corpus import (DOCS_SCHEMA, numbered, plain_components, plain_contamination, plain_fingerprint,
                               plain_line_dedup, sha)
 
@@ -32,6 +32,7 @@ def rows(df, key="doc_id"):
 @pytest.mark.parametrize("limit", [contamination.MAX_BROADCAST_ROWS, 0])
 def test_contamination(spark, docs, monkeypatch, items, limit):
     monkeypatch.setattr(contamination, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ITEMS", limit)
     found = contamination.find_contamination(docs, spark.createDataFrame(items, "item_id bigint, text string"))
     expected = plain_contamination([t[:2] for t in TEXTS], items)
     assert {d: (r.n_words, r.n_hit, r["items"]) for d, r in rows(found).items()} == expected
