@@ -7,6 +7,9 @@ three quarters of a word survive every edit. The shorter word of a pair gives
 its surviving parts, the longer one all runs of characters that an edit can have
 moved to their places, and the two meet where these are equal. Each meeting is
 verified by its edit distance.
+
+Tables of words are joined by sorting. Spark judges them by their compressed files,
+and would send millions of words or parts to every task as small ones.
 """
 
 from __future__ import annotations
@@ -72,7 +75,7 @@ def near_words(words: DataFrame) -> DataFrame:
     shorter = words.select(F.col("word").alias("a"), F.inline(surviving_parts(F.col("word"), length, 0)))
     longer = words.select(F.col("word").alias("b"), F.inline(F.concat(*[surviving_parts(F.col("word"), length - moved, moved) for moved in (0, 1)])))
     once = (F.char_length("b") > F.col("length")) | (F.col("a") < F.col("b"))  # words of equal length meet both ways
-    met = shorter.join(longer, ["length", "way", "part"]).where(once & (F.levenshtein("a", "b", 1) == 1))
+    met = shorter.join(longer.hint("merge"), ["length", "way", "part"]).where(once & (F.levenshtein("a", "b", 1) == 1))
     return met.select("a", "b").distinct()
 
 
@@ -81,7 +84,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     roots = written(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         onward = roots.select(F.col("word").alias("at"), F.col("root").alias("next"))
-        moved = written(roots.join(onward, F.col("root") == F.col("at"), "left").select(
+        moved = written(roots.join(onward.hint("merge"), F.col("root") == F.col("at"), "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "spelling-roots")
         roots = moved.select("word", "root")
         if moved.where("moved").isEmpty():
@@ -102,11 +105,11 @@ def spelling_variants(docs: DataFrame, min_chars: int = MIN_CHARS, min_count: in
     words = written(word_counts(docs, min_chars, min_count), "word-counts")
     pairs = written(near_words(words), "near-words")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = both.join(words.select(F.col("word").alias("b"), "n"), "b").groupBy(F.col("a").alias("word")).agg(
+    near = both.join(words.select(F.col("word").alias("b"), "n").hint("merge"), "b").groupBy(F.col("a").alias("word")).agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("n")).alias("n"), F.col("b").alias("word"))).alias("best"))
     frequent = -F.col("best")["n"] >= ratio * F.col("n")
-    found = written(words.join(near, "word", "left").select(
+    found = written(words.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(frequent, F.col("best")["word"]).alias("form"), F.when(frequent, -F.col("best")["n"]).alias("form_n")), "spelling-forms")
     roots = last_forms(found.where("form is not null"))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -4,8 +4,9 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from formgraph.llm import spelling
+from formgraph.llm import spelling, tables
 
 
 def one_apart(a, b):
@@ -53,3 +54,12 @@ def test_chains_lead_to_the_last_form(spark):
 
 def test_no_words(spark):
     assert found(spelling.spelling_variants(spark.createDataFrame([], "text string"))) == {}
+
+
+def test_words_are_not_sent_to_every_task(spark, capsys):
+    """Files of words are small next to the rows that come of them."""
+    words = tables.written(spark.range(100).select(F.format_string("made up %05d", "id").alias("word"), F.lit(3).alias("n")), "made-up-words")
+    spelling.near_words(words).explain()
+    spelling.spelling_variants(words.select(F.concat_ws(" ", "word", F.lit("letter letters letter letters letter letters")).alias("text"))).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
