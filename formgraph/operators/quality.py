@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formgraph.config import RESULT_LENGTH_LIMITS
-from formgraph.functions.columns import answer_key, is_blank
+from formgraph.functions.columns import answer_key, id_block, ids_in_block, is_blank
 
 ANSWER_COLUMNS = ["webform_id", "sid", "name", "property", "delta", "value"]
 
@@ -30,17 +30,27 @@ def answer_row_quality(answers: DataFrame) -> DataFrame:
 
 
 def form_field_catalog(answers: DataFrame) -> DataFrame:
-    """Per form and answer key: rows, submissions, empty values and longest value."""
-    return (
+    """Per form and answer key: rows, submissions, empty values and longest value.
+
+    Submissions are counted in blocks of neighbouring ids, so that a task
+    holds a group for each block and not for each submission.
+    """
+    blocks = (
         answers.select("webform_id", "sid", answer_key().alias("element"), "value")
-        .groupBy("webform_id", "element")
+        .groupBy("webform_id", "element", id_block("sid").alias("block"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("sid").alias("n_submissions"),
-            F.sum(F.when(is_blank("value"), 1).otherwise(0)).cast("long").alias("n_empty"),
-            F.max(F.length("value")).cast("int").alias("max_length"),
+            ids_in_block("sid").alias("sids"),
+            F.count_if(is_blank("value")).alias("n_empty"),
+            F.max(F.length("value")).alias("max_length"),
         )
     )
+    return blocks.groupBy("webform_id", "element").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.coalesce(F.sum(F.bit_count("sids")), F.lit(0)).cast("long").alias("n_submissions"),
+        F.sum("n_empty").alias("n_empty"),
+        F.max("max_length").cast("int").alias("max_length"),
+    )
 
 
 def repeated_field_conflicts(attributes: DataFrame) -> DataFrame:
