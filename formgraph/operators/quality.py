@@ -68,16 +68,19 @@ def repeated_field_conflicts(attributes: DataFrame) -> DataFrame:
 
 
 def top_submissions_by_answer_rows(answers: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` submissions with the most answer rows (ties by smaller sid)."""
+    """The ``k`` submissions with the most answer rows (ties by smaller sid).
+
+    Answer keys are counted for these ``k`` only; for all submissions, a task
+    would hold a group for almost every answer.
+    """
     from pyspark.sql import Window
 
-    per_sid = answers.groupBy("sid").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(answer_key()).alias("n_elements"),
-    )
+    per_sid = answers.groupBy("sid").agg(F.count(F.lit(1)).alias("n_rows"))
     top = per_sid.orderBy(F.col("n_rows").desc(), F.col("sid").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("n_rows").desc(), F.col("sid").asc()))
-    return top.select(rank.cast("int").alias("rank"), "sid", "n_rows", "n_elements")
+    ranked = F.broadcast(top.select(rank.cast("int").alias("rank"), F.col("sid").alias("top"), "n_rows"))  # at most k rows
+    found = answers.join(ranked, F.col("sid").eqNullSafe(F.col("top"))).groupBy("rank", "sid", "n_rows")
+    return found.agg(F.count_distinct(answer_key()).alias("n_elements")).orderBy("rank")
 
 
 def header_clock_skew(headers: DataFrame) -> DataFrame:
