@@ -1,7 +1,7 @@
 """A lasting copy of the answers that follows full extracts and logs what changed.
 
 The change feed never reports deletions, so each extract is compared with the
-store. Only submissions that differ are rewritten.
+store. Only ranges of submissions that differ are rewritten.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formgraph import schemas
-from formgraph.sources.results_table import ResultsTable
+from formgraph.sources.results_table import RANGE_SIDS, ResultsTable
+
+#: Parts that the answers of one range are compared in, each by one task.
+PARTS = 8
 
 
 def open_store(spark: SparkSession, location: str) -> ResultsTable:
@@ -20,18 +23,28 @@ def open_store(spark: SparkSession, location: str) -> ResultsTable:
     return ResultsTable(spark, f"{location.rstrip('/')}/answers", schemas.FORM_ANSWERS)
 
 
-def differences(stored: DataFrame, extract: DataFrame) -> DataFrame:
-    """(sid, change, rows_added, rows_removed) of each submission whose distinct rows differ; nulls equal each other.
+def compared(stored: DataFrame, extract: DataFrame, range_sids: int = RANGE_SIDS) -> DataFrame:
+    """The distinct rows of ``extract`` with their ``sid_range``, and whether they are ``known``; nulls equal each other.
 
-    Rows are compared by grouping, so a submission with very many is spread over
-    tasks and reaches its own group as a few sums.
+    All rows are shuffled once, by range and by a part of it, so that they can
+    be stored as they lie and a submission with very many is spread over tasks.
     """
-    sides = stored.withColumns({"old": F.lit(1), "new": F.lit(0)}).unionByName(extract.withColumns({"old": F.lit(0), "new": F.lit(1)}))
-    distinct = sides.groupBy(*schemas.FORM_ANSWERS.names).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    found = distinct.groupBy("sid").agg(F.max("old").alias("old"), F.max("new").alias("new"), F.count_if(F.col("new") > F.col("old")).alias("rows_added"),
-                                        F.count_if(F.col("old") > F.col("new")).alias("rows_removed")).where("rows_added + rows_removed > 0")
+    names = schemas.FORM_ANSWERS.names
+    sides = stored.withColumn("known", F.lit(True)).unionByName(extract.where("sid is not null").withColumn("known", F.lit(False)))
+    dealt = sides.withColumns({"sid_range": F.floor(F.col("sid") / range_sids), "part": F.pmod(F.xxhash64(*names), F.lit(PARTS))})
+    found = dealt.repartition("sid_range", "part").groupBy("sid_range", "part", *names).agg(
+        F.bool_or("known").alias("known"), F.bool_and("known").alias("gone"))
+    return found.where("not gone").select(*names, "sid_range", "known")
+
+
+def differences(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """(sid, change, rows_added, rows_removed) of each submission whose distinct rows differ, from ``compared`` rows."""
+    old = stored.groupBy("sid").agg(F.count(F.lit(1)).alias("old"), F.lit(0).alias("new"), F.lit(0).alias("both"))
+    new = rows.groupBy("sid").agg(F.lit(0).alias("old"), F.count(F.lit(1)).alias("new"), F.count_if("known").alias("both"))
+    found = old.unionByName(new).groupBy("sid").agg(*[F.sum(c).alias(c) for c in ("old", "new", "both")])
     change = F.when(F.col("old") == 0, "added").when(F.col("new") == 0, "deleted").otherwise("edited")
-    return found.select("sid", change.alias("change"), "rows_added", "rows_removed")
+    return found.select("sid", change.alias("change"), (F.col("new") - F.col("both")).alias("rows_added"),
+                        (F.col("old") - F.col("both")).alias("rows_removed")).where("rows_added + rows_removed > 0")
 
 
 def sync(extract: DataFrame, location: str) -> DataFrame:
@@ -42,11 +55,12 @@ def sync(extract: DataFrame, location: str) -> DataFrame:
     """
     spark = extract.sparkSession
     store, load = open_store(spark, location), uuid.uuid4().hex
-    extract = extract.select(*schemas.FORM_ANSWERS.names)
+    stored, path = store.ensure(), store.new_path()
+    compared(stored, extract.select(*schemas.FORM_ANSWERS.names), store.range_sids).write.parquet(path)
     log = f"{location.rstrip('/')}/changes/load={load}"
-    differences(store.ensure(), extract).write.parquet(log)
+    differences(stored, spark.read.parquet(path)).write.parquet(log)
     changes = spark.read.parquet(log)
-    store.upsert(extract.join(changes.select("sid"), "sid", "left_semi").distinct(), load, deleted=changes.where("change = 'deleted'"))
+    store.replace_ranges(path, changes, load)
     return changes
 
 

@@ -36,3 +36,11 @@ def test_failed_load_changes_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="made up"):
         answer_store.sync(extract.withColumn("value", F.when(F.col("sid") == 2, F.raise_error(F.lit("made up"))).otherwise(F.col("value"))), str(tmp_path))
     assert answer_store.open_store(spark, str(tmp_path)).read().count() == answer_store.change_log(spark, str(tmp_path)).count() == 1
+
+
+def test_rows_are_shuffled_once(spark):
+    """Comparing an extract with the store deals its rows out as they are stored."""
+    extract = spark.createDataFrame(rows((1, "a", "x"), (1, "a", "x"), (2, "a", None)), schemas.FORM_ANSWERS)
+    found = answer_store.compared(extract.where("sid = 2"), extract)
+    assert {(r.sid, r.known) for r in found.collect()} == {(1, False), (2, True)} and found.count() == 2
+    assert found._jdf.queryExecution().sparkPlan().toString() and found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange") == 1
