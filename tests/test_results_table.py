@@ -71,6 +71,23 @@ def test_upsert_that_fails(spark, tmp_path, monkeypatch):
     assert again.has_batch("b2") and again.version() == 2
 
 
+def test_stored_updates_are_not_copied_before_they_are_put_in_place(spark, tmp_path, monkeypatch):
+    """Only the rows that stay are written beside the table; an upsert that died is completed with the updates where they are."""
+    table = ResultsTable(spark, f"{tmp_path}/table")
+    table.ensure(spark.createDataFrame([_row(1, T0), _row(2, T0)], schemas.RESULTS))
+    spark.createDataFrame([_row(1, T0, "new"), _row(60_000, T0, "new")], schemas.RESULTS).write.parquet(f"{tmp_path}/updates")
+
+    def fail(rows):
+        raise IOError("made-up storage failure")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(table, "_replace", fail)
+        with pytest.raises(IOError):
+            table.upsert_stored(f"{tmp_path}/updates", "b")
+    assert [r.sid for r in spark.read.parquet(f"{tmp_path}/table/merged/*").where("sid is not null").collect()] == [2]
+    assert {r.sid: r.workflow_name for r in ResultsTable(spark, f"{tmp_path}/table").read().collect()} == {1: "new", 2: "w", 60_000: "new"}
+
+
 def test_ensure_leaves_existing_table_untouched(spark):
     table = ResultsTable(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
     table.ensure(spark.createDataFrame([_row(1, T0)], schemas.RESULTS))
