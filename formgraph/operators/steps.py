@@ -24,8 +24,8 @@ from formgraph.functions.rules import checked_rules, role_matcher, type_catalog
 
 
 def _cell_value(key: str) -> Column:
-    """The value of one answer key in the row's ``cells`` (null if absent)."""
-    matches = F.filter("cells", lambda c: c["element"] == F.lit(key))
+    """The value of one answer key in the row's ``single`` cells (null if absent)."""
+    matches = F.filter("single", lambda c: c["element"] == F.lit(key))
     return F.try_element_at(F.transform(matches, lambda c: c["value"]), F.lit(1))
 
 
@@ -34,9 +34,9 @@ def with_metadata(rows: DataFrame) -> DataFrame:
 
     Values are otherwise kept as typed (no trimming, case kept).
     """
-    for name, key in METADATA_KEYS.items():
-        rows = rows.withColumn(name, empty_to_null(_cell_value(key)))
-    return rows
+    single = F.filter("cells", lambda c: c["element"].isin(*METADATA_KEYS.values()))
+    return rows.withColumn("single", single).withColumns(
+        {name: empty_to_null(_cell_value(key)) for name, key in METADATA_KEYS.items()}).drop("single")
 
 
 def with_prepared(rows: DataFrame) -> DataFrame:
