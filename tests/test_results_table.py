@@ -155,6 +155,17 @@ def test_export_writes_files_and_manifest(spark):
     assert again == {sid: m.n_bytes for sid, m in manifest.items()}
 
 
+def test_export_keeps_the_rows_in_the_same_pass(spark, tmp_path):
+    """The folder holds every column of the results and replaces what an earlier run left there."""
+    results = Conversion(_shape_tables(spark, [0, 1, 7]), cutoff=None).result_records()
+    for _ in range(2):
+        manifest = export_diagrams(spark, results, f"{tmp_path}/storage", f"{tmp_path}/rows").collect()
+    kept = spark.read.schema(results.schema).parquet(f"{tmp_path}/rows")
+    assert sorted(kept.collect()) == sorted(results.collect()) and kept.count() == len(manifest) > 0
+    for r in kept.collect():
+        assert (tmp_path / f"storage{r.saved_path}").read_bytes() == base64.b64decode(bytes(r.decoded_data))
+
+
 def test_upsert_actions_flags_regressions(spark):
     stored = spark.createDataFrame([_row(1, T0 + dt.timedelta(days=2)), _row(2, T0)], schemas.RESULTS)
     converted = spark.createDataFrame([(1, T0), (3, T0)], "sid long, changed_date timestamp")
