@@ -116,7 +116,8 @@ def examples(texts: list[str], steps: int = STEPS, seed: int = 3) -> Iterator[tu
         for row, gold in zip(batch, tags):
             text = texts[rng.integers(len(texts))]
             at = rng.integers(max(1, len(text) - LENGTH))
-            parts = [(text[at:at + rng.integers(0, 20)], 0)]
+            # Up to far into the cutting, or the tagger forgets what a span looks like after a stretch of plain text.
+            parts = [(text[at:at + rng.integers(0, 50)], 0)]
             for _ in range(rng.integers(0, 4)):
                 # Often the same kind again: side by side is where the patterns fail.
                 kind = parts[-1][1] if parts[-1][1] and rng.random() < 0.4 else int(rng.integers(0, 5))

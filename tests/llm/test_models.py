@@ -10,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from formgraph.llm import nearest, personal_data, quality, reports
-from formgraph.llm.tagger import Tagger, symbols
+from formgraph.llm.tagger import OTHER, Tagger, symbols
 from tests.llm.corpus import DOCS_SCHEMA, numbered, sha
 
 WORDS = "the quick report was sent to them and they read it with some care before noon"
@@ -76,6 +76,30 @@ def test_tagger_adds_what_patterns_miss(tagger):
     assert personal_data.all_spans([WORDS * 30, ""], tagger) == [([], []), ([], [])]
 
 
+def test_examples_have_text_of_any_length_before_spans():
+    """Spans in the training examples stand near the start and far from it, as they do in the texts to be tagged."""
+    before = []
+    for batch, tags in personal_data.examples(["é" * 200], steps=5):
+        for row, gold in zip(batch.T, tags.T):
+            text = int((row != OTHER).argmax())
+            if gold[text:text + 2].any():
+                before.append(text)
+    counts = np.histogram(before, [0, 10, 20, 30, 40, 50])[0]
+    assert counts.min() > 0.1 * len(before), counts
+
+
+@pytest.mark.parametrize("size", [0, 20, 45, 80, 230])
+def test_tagger_finds_numbers_behind_text_of_any_length(tagger, size):
+    """Pairs of made-up card numbers, of which the patterns find none."""
+    rng = np.random.default_rng(9)
+    before = (WORDS + " ") * 3
+    before = before[len(before) - size:]
+    pairs = [["".join(map(str, rng.integers(0, 10, 16))) for _ in range(2)] for _ in range(50)]
+    found = personal_data.all_spans([f"{before}{a} {b} {WORDS}" for a, b in pairs], tagger)
+    for start in (size, size + 17):
+        assert sum(("card", start, start + 16) in added for _, added in found) >= 0.9 * 50
+
+
 def test_windows_agree_with_one_reading(tagger):
     """Scores of a long text, read in windows, are those of one long window but for tiny differences."""
     text = symbols((WORDS + " 10.20.30.40 ") * 12)
